@@ -99,3 +99,27 @@ def fractional_months(start: Column, end: Column) -> Column:
 def iso_or_na(d: Column) -> Column:
     """ISO text of a date, or ``NA`` for null, as the case system prints keys."""
     return F.coalesce(F.date_format(d, "yyyy-MM-dd"), F.lit("NA"))
+
+
+def sql_parse_date(x: str) -> str:
+    """The :func:`parse_date` rule as DuckDB SQL text over expression ``x`` (for reference queries)."""
+    t = f"trim({x})"
+    return (
+        f"(CASE WHEN regexp_full_match({t}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+        f"THEN try_strptime({t}, '%d/%m/%Y')::DATE "
+        f"WHEN regexp_full_match({t}, '[0-9]{{1,2}}-[A-Za-z]{{3}}-[0-9]{{4}}') "
+        f"THEN try_strptime({t}, '%d-%b-%Y')::DATE "
+        f"WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+        f"THEN try_strptime({t}, '%Y-%m-%d')::DATE END)"
+    )
+
+
+def sql_parse_serial_date(x: str) -> str:
+    """The :func:`parse_serial_date` rule as DuckDB SQL text."""
+    t = f"trim({x})"
+    return (
+        f"(CASE WHEN regexp_full_match({t}, '[0-9]+') THEN "
+        f"(CASE WHEN length({t}) <= 7 AND {t}::INTEGER <= {_SERIAL_MAX} "
+        f"THEN DATE '{_SERIAL_EPOCH}' + {t}::INTEGER END) "
+        f"ELSE {sql_parse_date(x)} END)"
+    )

@@ -194,3 +194,14 @@ class BindJob:
     @cached_property
     def register(self) -> DataFrame:
         return checkpoint(case_only_append(self.harmonized, self.case).select(*REGISTER_COLUMNS))
+
+
+# --------------------------------------------------------------------------- reference SQL
+
+CROSSWALK_CLEAN_SQL = """
+SELECT DISTINCT ON (row_no) row_no, string_split(key1, ',')[1] AS member_number,
+  CASE string_split(key1, ',')[2] WHEN 'DTH' THEN 'Death with TI' WHEN 'SC/IP' THEN 'DII'
+       ELSE string_split(key1, ',')[2] END AS claim_type,
+  coalesce(new_bc, key2_bc) AS bcid
+FROM crosswalk
+"""

@@ -25,7 +25,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimrecon.functions.dates import iso_or_na, parse_date, parse_serial_date
+from claimrecon.functions.dates import iso_or_na, parse_date, parse_serial_date, sql_parse_date, sql_parse_serial_date
 from claimrecon.functions.text import claim_type_from_name, na_text, never_null
 from claimrecon.operators.relational import (
     key_stats,
@@ -620,3 +620,68 @@ class CaseJob:
     def benefits(self) -> DataFrame:
         """The scoped benefit table in its published column order."""
         return self.scoped.select(*CASE_BENEFIT_COLUMNS)
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw extracts (registered as views under their
+# names) that state what some steps return; the tests compare the steps with them.
+
+_d = sql_parse_date
+
+BENEFIT_TRAILER_STRIP_SQL = """
+SELECT DISTINCT ON (row_no) row_no, benefit_claimed_id, case_number, benefit_name, benefit_amount
+FROM benefits WHERE case_number IS NOT NULL
+"""
+
+REPORT_RUN_DATE_SQL = f"""
+SELECT max({_d("regexp_extract_all(benefit_claimed_id, ' ([0-9]{1,2}/[0-9]{1,2}/[0-9]{4})', 1)[-1]")}) AS run_date
+FROM benefits WHERE case_number IS NULL
+"""
+
+SCHEME_NAME_LOOKUP_SQL = """
+SELECT code AS scheme_number, arg_min(value, row_no) AS scheme_name
+FROM code_maps WHERE map = 'scheme' GROUP BY code
+"""
+
+LATEST_CASE_DIAGNOSIS_SQL = f"""
+WITH d AS (
+  SELECT case_number, row_no, coalesce({_d("start_date")}, {_d("created_date")}) AS dt,
+         coalesce(medical_code, medical_code_description) AS cause
+  FROM diagnoses WHERE type IN ('Primary', 'Cause of Death'))
+SELECT case_number, cause FROM d WHERE dt IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY case_number ORDER BY dt DESC, row_no) = 1
+"""
+
+MANUAL_SHEETS_CONFORM_SQL = f"""
+SELECT DISTINCT ON (row_no) row_no, source AS sheet, reference AS benefit_claimed_id, gross_amount AS gross,
+       {sql_parse_serial_date("start")} AS start_date, {sql_parse_serial_date('"end"')} AS end_date
+FROM payment_extracts WHERE source IN ('adhoc_jul_aug', 'finance_jul_aug', 'adhoc_sep', 'finance_sep')
+"""
+
+CASE_PAYMENT_TOTALS_SQL = f"""
+WITH l AS (SELECT DISTINCT ON (row_no) * FROM payment_lines),
+b AS (SELECT DISTINCT ON (benefit_claimed_id) benefit_claimed_id, initial_decision, date_of_notification
+      FROM benefits WHERE case_number IS NOT NULL ORDER BY benefit_claimed_id, row_no),
+j AS (
+  SELECT l.benefit_claimed_id, l.amount, p.status,
+         {_d("coalesce(l.start, p.date_from)")} AS s,
+         {_d("coalesce(l.through, p.date_to)")} AS t,
+         {_d("coalesce(l.processed_date, p.processed_date, b.initial_decision, b.date_of_notification)")} AS pr
+  FROM l LEFT JOIN payments p ON l.payment_name = p.payment_name
+         LEFT JOIN b ON l.benefit_claimed_id = b.benefit_claimed_id)
+SELECT benefit_claimed_id,
+       CASE WHEN count(amount) = count(*) THEN sum(amount) END::DECIMAL(18,2) AS amount_paid,
+       min(s) AS first_payment_date, max(t) AS last_payment_date, max(pr) AS last_processed_date
+FROM j WHERE status IN ('Processed', 'Approved', 'Released') AND pr BETWEEN DATE '2019-06-08' AND DATE '2019-11-13'
+GROUP BY benefit_claimed_id
+"""
+
+ORPHAN_SIDE_PAYMENTS_SQL = """
+WITH m AS (SELECT DISTINCT ON (row_no) row_no, source AS sheet, reference AS benefit_claimed_id,
+                  gross_amount AS gross, regexp_replace(reference, '\\s', '', 'g') AS id
+           FROM payment_extracts WHERE source IN ('adhoc_jul_aug', 'finance_jul_aug', 'adhoc_sep', 'finance_sep'))
+SELECT row_no, sheet, benefit_claimed_id, gross FROM m
+WHERE id IS NOT NULL AND id NOT IN ('N/A', 'NA')
+  AND id NOT IN (SELECT benefit_claimed_id FROM benefits
+                 WHERE case_number IS NOT NULL AND business_type = 'Group')
+"""

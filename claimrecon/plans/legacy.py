@@ -18,7 +18,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimrecon.functions.dates import parse_date
+from claimrecon.functions.dates import parse_date, sql_parse_date
 from claimrecon.functions.text import FEED_STATUS_RULES, RETURN_TYPE_SUFFIXES, first_match, na_text, never_null
 from claimrecon.operators.relational import (
     key_stats,
@@ -444,3 +444,98 @@ class LegacyJob:
 
     def legacy_claims(self) -> DataFrame:
         return self.claims.select(*LEGACY_CLAIM_COLUMNS)
+
+
+# --------------------------------------------------------------------------- reference SQL
+
+_d = sql_parse_date
+
+FEED_STATUS_NORMALIZE_SQL = """
+SELECT DISTINCT ON (row_no) row_no, feed, status,
+  CASE feed
+    WHEN 'database' THEN CASE
+      WHEN regexp_matches(status, 'decline|settle', 'i') THEN 'Decline'
+      WHEN regexp_matches(status, 'withdra', 'i') THEN 'Withdraw'
+      WHEN regexp_matches(status, 'Undetermine', 'i') THEN NULL
+      WHEN regexp_matches(status, 'admit', 'i') THEN 'Admit' ELSE status END
+    WHEN 'submission' THEN CASE WHEN status = 'Undetermined' THEN NULL ELSE status END
+    WHEN 'return' THEN CASE
+      WHEN contains(status, 'admitted (excluding') THEN 'Admit'
+      WHEN regexp_matches(status, 'contractual|exclusion|eligibility|innocent|fraud|settlement|gratia|decline', 'i')
+        THEN 'Decline'
+      WHEN regexp_matches(status, 'withdraw', 'i') THEN 'Withdraw'
+      WHEN regexp_matches(status, 'undetermined', 'i') THEN NULL ELSE status END
+    ELSE status END AS outcome
+FROM feed_claims
+"""
+
+LEGACY_PAYMENT_TOTALS_SQL = f"""
+WITH p AS (SELECT DISTINCT ON (row_no) * FROM payment_extracts WHERE source = 'legacy'),
+m AS (SELECT code, value FROM code_maps WHERE map = 'claim_type'),
+j AS (SELECT p.member_number, m.value AS claim_type, p.row_no, p.gross_amount,
+             {_d("p.processed_date")} AS pr, {_d("p.start")} AS s, {_d('p."end"')} AS e
+      FROM p LEFT JOIN m ON p.payment_type = m.code)
+SELECT member_number, claim_type,
+       CASE WHEN count(gross_amount) = count(*) THEN sum(gross_amount) END::DECIMAL(18,2) AS amount_paid,
+       arg_min(pr, row_no) AS processed_date,
+       CASE WHEN count(s) = count(*) THEN min(s) END AS first_payment_date,
+       CASE WHEN count(e) = count(*) THEN max(e) END AS last_payment_date,
+       count(*) > 1 AS multiple_payments
+FROM j WHERE pr < DATE '2019-06-07'
+GROUP BY member_number, claim_type
+"""
+
+CLOSED_CLAIMS_CLEAN_SQL = f"""
+WITH c AS (SELECT DISTINCT ON (row_no) * FROM closed_claims),
+m AS (SELECT code, value FROM code_maps WHERE map = 'claim_type'),
+k AS (SELECT c.member_number, m.value AS claim_type, c.policy_number, c.policy_name, c.customer_name, c.gender,
+             {_d("c.date_of_birth")} AS date_of_birth, {_d("c.date_of_claim")} AS date_of_claim,
+             {_d("c.date_notified")} AS date_notified, {_d("c.decision_date")} AS decision_date,
+             {_d("c.finalised_date")} AS finalised_date, c.insured_amount, c.total_gross_payment,
+             c.cause_of_claim, c.decision, c.reason_for_closure
+      FROM c LEFT JOIN m ON c.claim_type = m.code
+      WHERE {_d("c.finalised_date")} < DATE '2019-06-07')
+SELECT * REPLACE (CASE WHEN claim_type = 'DII' THEN insured_amount / 12 ELSE insured_amount END::DECIMAL(22,6)
+                  AS insured_amount)
+FROM k QUALIFY count(*) OVER (PARTITION BY member_number, claim_type) = 1
+"""
+
+UNMAPPED_CLAIM_TYPES_SQL = """
+WITH raw AS (
+  SELECT 'open_claims' AS source_table, claim_type AS code
+  FROM (SELECT DISTINCT ON (row_no) * FROM open_claims WHERE report = 'current')
+  UNION ALL SELECT 'closed_claims', claim_type FROM (SELECT DISTINCT ON (row_no) * FROM closed_claims)
+  UNION ALL SELECT 'payment_extracts', payment_type
+  FROM (SELECT DISTINCT ON (row_no) * FROM payment_extracts WHERE source = 'legacy'))
+SELECT source_table, code, count(*) AS rows FROM raw
+WHERE code IS NULL OR code NOT IN (SELECT code FROM code_maps WHERE map = 'claim_type')
+GROUP BY source_table, code
+"""
+
+LEGACY_SUM_INSURED_SQL = """
+WITH o AS (SELECT DISTINCT ON (row_no) * FROM open_claims),
+m AS (SELECT code, value FROM code_maps WHERE map = 'claim_type'),
+t AS (SELECT o.*, CASE WHEN report = 'current' THEN m.value ELSE o.claim_type END AS mapped
+      FROM o LEFT JOIN m ON o.claim_type = m.code)
+SELECT row_no, report, mapped AS claim_type,
+  (CASE WHEN report = 'current' THEN
+     CASE WHEN mapped = 'DII' THEN monthly_sum_insured
+          WHEN mapped IN ('Death with TI', 'TI') THEN death_sum_insured
+          WHEN mapped = 'TPD' THEN tpd_sum_insured
+          WHEN mapped = 'Trauma' THEN trauma_sum_insured ELSE 0 END
+   ELSE
+     CASE WHEN mapped = 'DII' THEN annual_sum_insured / 12
+          WHEN mapped IN ('Death with TI', 'TI') THEN death_sum_insured
+          WHEN mapped = 'Trauma' THEN trauma_sum_insured ELSE 0 END
+   END)::DECIMAL(22,6) AS sum_insured
+FROM t
+"""
+
+CLOSED_CLAIM_REPEATED_KEYS_SQL = f"""
+WITH c AS (SELECT DISTINCT ON (row_no) * FROM closed_claims),
+m AS (SELECT code, value FROM code_maps WHERE map = 'claim_type')
+SELECT c.member_number, m.value AS claim_type, count(*) AS rows, list_sort(list(c.row_no)) AS row_nos
+FROM c LEFT JOIN m ON c.claim_type = m.code
+WHERE {_d("c.finalised_date")} < DATE '2019-06-07'
+GROUP BY c.member_number, m.value HAVING count(*) > 1
+"""

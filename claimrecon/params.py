@@ -23,6 +23,16 @@ class RunParams:
     ledger_end: dt.date = dt.date(2019, 9, 30)
     # Register claims decided within this many years of case_end are recent.
     recent_years: int = 5
+    # Corrections of known quirks of the original report job; off by default so
+    # results match the established reports.
+    # Drop legacy claims whose mapped outcome is "Exclude" (instead of keeping them).
+    drop_excluded_outcomes: bool = False
+    # Match manual payment sheets on ids with white space removed, as the orphan audit does.
+    strip_manual_ids: bool = False
+    # Remove benefits whose closed reason marks them for exclusion from the benefit table.
+    remove_descoped: bool = False
+    # Keep the case system's roll-up labels on register rows that merge both systems.
+    keep_rollup_labels_on_merge: bool = False
 
     def for_ledger(self) -> "RunParams":
         """Parameters of the ledger variant: the case job ends at the ledger cut-off."""

@@ -65,10 +65,13 @@ def crosswalk_clean(crosswalk: DataFrame) -> DataFrame:
     )
 
 
-def legacy_case_merge(legacy: DataFrame, crosswalk: DataFrame, case: DataFrame, run_date: DataFrame) -> DataFrame:
+def legacy_case_merge(
+    legacy: DataFrame, crosswalk: DataFrame, case: DataFrame, run_date: DataFrame, keep_labels: bool = False
+) -> DataFrame:
     """Register rows for legacy claims, each joined to its crosswalked case benefits.
 
-    ``run_date`` is the one-row frame of the case extract's run date.
+    ``run_date`` is the one-row frame of the case extract's run date.  The
+    case system's roll-up labels are blank on merged rows unless ``keep_labels``.
     """
     lg = legacy.select(*[F.col(c).alias(f"l_{c}") for c in legacy.columns]).withColumn(
         "l_member_text", F.col("l_member_number").cast("string")
@@ -110,7 +113,9 @@ def legacy_case_merge(legacy: DataFrame, crosswalk: DataFrame, case: DataFrame,
         F.greatest("l_last_payment_date", "c_last_payment_date").alias("last_payment_date"),
         F.col("l_processed_date").alias("processed_date"),
         "report_run_date",
-        F.lit("").alias("sc_additional_exceptions"),
+        (F.coalesce(F.col("c_sc_additional_exceptions"), F.lit("")) if keep_labels else F.lit("")).alias(
+            "sc_additional_exceptions"
+        ),
     )
 
 
@@ -173,7 +178,10 @@ def case_only_append(harmonized: DataFrame, case: DataFrame) -> DataFrame:
 class BindJob:
     """Legacy claims + crosswalk + case benefits -> claim register (built on first use)."""
 
-    def __init__(self, legacy: DataFrame, crosswalk: DataFrame, case: DataFrame, run_date: DataFrame):
+    def __init__(
+        self, legacy: DataFrame, crosswalk: DataFrame, case: DataFrame, run_date: DataFrame, keep_labels: bool = False
+    ):
+        self.keep_labels = keep_labels
         self.legacy = legacy
         self.raw_crosswalk = crosswalk
         self.case = case
@@ -185,7 +193,7 @@ class BindJob:
 
     @cached_property
     def merged(self) -> DataFrame:
-        return legacy_case_merge(self.legacy, self.crosswalk, self.case, self.run_date)
+        return legacy_case_merge(self.legacy, self.crosswalk, self.case, self.run_date, self.keep_labels)
 
     @cached_property
     def harmonized(self) -> DataFrame:

@@ -86,9 +86,13 @@ def report_run_date(benefits: DataFrame) -> DataFrame:
     return trailer.agg(F.max(parse_date(F.try_element_at(found, F.lit(-1)))).alias("run_date"))
 
 
-def group_benefits(stripped: DataFrame) -> DataFrame:
-    """Group-business benefits, one per benefit id (the first delivered)."""
-    group = stripped.where(F.col("business_type") == "Group")
+def group_benefits(benefits: DataFrame) -> DataFrame:
+    """Group-business benefits, one per benefit id (the first delivered).
+
+    Takes the raw extract or its stripped form: picking the smallest row_no
+    per id also drops re-delivered rows, so one aggregate does both.
+    """
+    group = benefits.where(F.col("case_number").isNotNull() & (F.col("business_type") == "Group"))
     return pick_per_key(group, ["benefit_claimed_id"])
 
 
@@ -98,7 +102,7 @@ def group_benefits(stripped: DataFrame) -> DataFrame:
 def case_payment_totals(
     payment_lines: DataFrame,
     payments: DataFrame,
-    stripped: DataFrame,
+    benefits: DataFrame,
     cutover: dt.date,
     end: dt.date,
 ) -> DataFrame:
@@ -117,8 +121,11 @@ def case_payment_totals(
         F.col("date_from").alias("_h_from"),
         F.col("date_to").alias("_h_to"),
     )
+    # Only the three columns the fallback needs are deduplicated (first row per id).
     benefit = pick_per_key(
-        stripped.select("benefit_claimed_id", "initial_decision", "date_of_notification", "row_no"),
+        benefits.where(F.col("case_number").isNotNull()).select(
+            "benefit_claimed_id", "initial_decision", "date_of_notification", "row_no"
+        ),
         ["benefit_claimed_id"],
     ).select(
         F.col("benefit_claimed_id").alias("_b_id"),
@@ -161,19 +168,29 @@ def manual_sheets_conform(payment_extracts: DataFrame) -> DataFrame:
     )
 
 
-def orphan_side_payments(manual: DataFrame, stripped: DataFrame) -> DataFrame:
-    """Manual payments whose id (white space removed) is real but names no Group benefit."""
+def orphan_side_payments(manual: DataFrame, benefits: DataFrame) -> DataFrame:
+    """Manual payments whose id (white space removed) is real but names no Group benefit.
+
+    ``benefits`` is the raw or stripped extract; only its ids are read.
+    """
     clean_id = F.regexp_replace(F.col("benefit_claimed_id"), r"(?U)\s", "")
     candidates = manual.withColumn("_id", clean_id).where(
         F.col("_id").isNotNull() & ~F.col("_id").isin("N/A", "NA")
     )
-    group_ids = stripped.where(F.col("business_type") == "Group").select(F.col("benefit_claimed_id").alias("_gid"))
+    group_ids = benefits.where(F.col("case_number").isNotNull() & (F.col("business_type") == "Group")).select(
+        F.col("benefit_claimed_id").alias("_gid")
+    )
     orphans = candidates.join(group_ids, candidates["_id"] == group_ids["_gid"], "left_anti")
     return orphans.select("row_no", "sheet", "benefit_claimed_id", "gross")
 
 
-def manual_payment_totals(manual: DataFrame) -> DataFrame:
-    """Manual payments per exact benefit id: gross (nulls as 0) and the paid period."""
+def manual_payment_totals(manual: DataFrame, strip_ids: bool = False) -> DataFrame:
+    """Manual payments per benefit id: gross (nulls as 0) and the paid period.
+
+    Ids match exactly unless ``strip_ids``, which removes white space first.
+    """
+    if strip_ids:
+        manual = manual.withColumn("benefit_claimed_id", F.regexp_replace("benefit_claimed_id", r"(?U)\s", ""))
     return manual.groupBy("benefit_claimed_id").agg(
         F.sum(zero_if_null("gross")).cast(MONEY).alias("manual_paid"),
         F.min("start_date").alias("_m_start"),
@@ -510,9 +527,8 @@ CASE_BENEFIT_COLUMNS = (
 class CaseJob:
     """The case job's intermediate tables for one set of extracts and parameters.
 
-    Steps are built on first use.  The payments-attached, enriched and
-    pre-checked benefits are checkpointed because several later steps read
-    them.
+    Steps are built on first use.  The enriched, pre-checked and scoped
+    benefits are checkpointed because several later steps read each of them.
     """
 
     def __init__(self, ext: Extracts, params: RunParams):
@@ -529,12 +545,14 @@ class CaseJob:
 
     @cached_property
     def group(self) -> DataFrame:
-        return group_benefits(self.stripped)
+        return group_benefits(self.ext["benefits"])
 
     @cached_property
     def case_totals(self) -> DataFrame:
         p = self.params
-        return case_payment_totals(self.ext["payment_lines"], self.ext["payments"], self.stripped, p.cutover, p.case_end)
+        return case_payment_totals(
+            self.ext["payment_lines"], self.ext["payments"], self.ext["benefits"], p.cutover, p.case_end
+        )
 
     @cached_property
     def manual(self) -> DataFrame:
@@ -542,11 +560,12 @@ class CaseJob:
 
     @cached_property
     def paid(self) -> DataFrame:
-        return checkpoint(attach_payments(self.group, self.case_totals, manual_payment_totals(self.manual)))
+        manual = manual_payment_totals(self.manual, self.params.strip_manual_ids)
+        return attach_payments(self.group, self.case_totals, manual)
 
     @cached_property
     def orphans(self) -> DataFrame:
-        return orphan_side_payments(self.manual, self.stripped)
+        return orphan_side_payments(self.manual, self.ext["benefits"])
 
     @cached_property
     def descoped(self) -> DataFrame:
@@ -554,7 +573,10 @@ class CaseJob:
 
     @cached_property
     def classified(self) -> DataFrame:
-        return benefit_classify(self.paid)
+        paid = self.paid
+        if self.params.remove_descoped:
+            paid = paid.where(~never_null(F.col("closed_reason").isin(*EXCLUDED_CLOSED_REASONS)))
+        return benefit_classify(paid)
 
     @cached_property
     def rolled_back(self) -> DataFrame:

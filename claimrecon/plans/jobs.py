@@ -58,12 +58,12 @@ def run_case_ledger_job(ext: Extracts, params: RunParams, out: str) -> DataFrame
     return benefits
 
 
-def run_bind_job(spark: SparkSession, ext: Extracts, out: str) -> DataFrame:
+def run_bind_job(spark: SparkSession, ext: Extracts, out: str, keep_labels: bool = False) -> DataFrame:
     """Bind job: reads the saved legacy and case tables, writes and exports the register."""
     legacy_claims = spark.read.parquet(f"{out}/legacy_claims")
     benefits = spark.read.parquet(f"{out}/case_benefits")
     run_date = spark.read.parquet(f"{out}/case_run_date")
-    job = bind.BindJob(legacy_claims, ext["crosswalk"], benefits, run_date)
+    job = bind.BindJob(legacy_claims, ext["crosswalk"], benefits, run_date, keep_labels)
     register = sinks.write_table(job.register, f"{out}/register", spark)
     sinks.write_csv(register, f"{out}/exports/register_csv")
     return register
@@ -105,7 +105,7 @@ def full_run(spark: SparkSession, ext: Extracts, params: RunParams, folder: str
         else:
             run_case_job(ext, params, out)
     if not sinks.is_complete(spark, f"{out}/register"):
-        run_bind_job(spark, ext, out)
+        run_bind_job(spark, ext, out, params.keep_rollup_labels_on_merge)
     if not sinks.is_complete(spark, f"{out}/exception_counts"):
         run_quality_job(spark, out)
     return FullRun(

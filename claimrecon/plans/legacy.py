@@ -296,11 +296,12 @@ def _blank_as_na(c: F.Column) -> F.Column:
     return F.when(c.isNull() | (c == ""), F.lit("NA")).otherwise(c)
 
 
-def legacy_outcome_classify(claims: DataFrame, code_maps: DataFrame) -> DataFrame:
+def legacy_outcome_classify(claims: DataFrame, code_maps: DataFrame, drop_excluded: bool = False) -> DataFrame:
     """Drop claims set up in error and look up each claim's outcome by (type, decision, reason).
 
     Null and empty decision or reason text match each other; claims with no
-    outcome are dropped, and each matching map row gives a row.
+    outcome are dropped, and each matching map row gives a row.  Claims mapped
+    to ``Exclude`` are kept unless ``drop_excluded``.
     """
     kept = claims.where(~never_null(F.col("reason_for_closure") == "Set up in error"))
     outcomes = code_maps.where(F.col("map") == "outcome").select(
@@ -315,7 +316,8 @@ def legacy_outcome_classify(claims: DataFrame, code_maps: DataFrame) -> DataFram
         & (_blank_as_na(kept["reason_for_closure"]) == outcomes["_o_reason"])
     )
     out = kept.join(outcomes, cond, "inner").drop("_o_type", "_o_decision", "_o_reason")
-    return out.where(F.col("outcome").isNotNull())
+    out = out.where(F.col("outcome").isNotNull())
+    return out.where(F.col("outcome") != "Exclude") if drop_excluded else out
 
 
 # --------------------------------------------------------------------------- override feeds
@@ -386,8 +388,8 @@ def legacy_open_closed_status(claims: DataFrame) -> DataFrame:
 class LegacyJob:
     """The legacy job's intermediate tables for one set of extracts and parameters.
 
-    Steps are built on first use; the historical snapshot and the merged
-    claims are checkpointed because later steps read them more than once.
+    Steps are built on first use; the merged claims are checkpointed, which
+    ends the lineage of the four cleaned inputs before the overrides.
     """
 
     def __init__(self, ext: Extracts, params: RunParams):
@@ -408,7 +410,7 @@ class LegacyJob:
 
     @cached_property
     def history(self) -> DataFrame:
-        return checkpoint(history_claims_clean(self.ext["open_claims"]))
+        return history_claims_clean(self.ext["open_claims"])
 
     @cached_property
     def open_all(self) -> DataFrame:
@@ -424,7 +426,9 @@ class LegacyJob:
 
     @cached_property
     def classified(self) -> DataFrame:
-        return legacy_outcome_classify(self.backfilled, self.ext["code_maps"])
+        return legacy_outcome_classify(
+            self.backfilled, self.ext["code_maps"], self.params.drop_excluded_outcomes
+        )
 
     @cached_property
     def after_database(self) -> DataFrame:

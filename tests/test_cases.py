@@ -155,3 +155,11 @@ def test_run_date_comes_from_the_trailer(spark):
     df = extract(spark, "benefits", rows)
     assert cases.report_run_date(df).collect()[0].run_date == D(2019, 11, 14)
     assert cases.benefit_trailer_strip(df).count() == 1
+
+
+def test_optional_corrections(spark):
+    manual = cases.manual_sheets_conform(extract(spark, "payment_extracts", [
+        {"source": "adhoc_sep", "reference": " BC1 ", "gross_amount": Decimal("5.00"), "row_no": 1}]))
+    exact = {r.benefit_claimed_id: r.manual_paid for r in cases.manual_payment_totals(manual).collect()}
+    stripped = {r.benefit_claimed_id: r.manual_paid for r in cases.manual_payment_totals(manual, True).collect()}
+    assert exact == {" BC1 ": Decimal("5.00")} and stripped == {"BC1": Decimal("5.00")}

@@ -175,6 +175,27 @@ def case_only_append(harmonized: DataFrame, case: DataFrame) -> DataFrame:
     return rows.withColumn("claim_type", unify_death_type(F.col("claim_type")))
 
 
+def outcome_conflicts(legacy: DataFrame, crosswalk: DataFrame, case: DataFrame) -> DataFrame:
+    """Crosswalked claims whose legacy outcome (in case wording) differs from the case outcome.
+
+    The register keeps the case outcome for such claims; this lists the
+    disagreements for review.  Claims where either side has no outcome are
+    not conflicts.
+    """
+    lg = legacy.select(
+        F.col("member_number").cast("string").alias("member_number"),
+        "claim_type",
+        _recode(F.col("outcome"), LEGACY_OUTCOME_LABELS).alias("legacy_outcome"),
+    )
+    xw = crosswalk.select(F.col("member_number").alias("_x_member"), F.col("claim_type").alias("_x_type"), "bcid")
+    cs = case.select(F.col("benefit_claimed_id").alias("_c_id"), F.col("outcome").alias("case_outcome"))
+    linked = lg.join(xw, (lg["member_number"] == xw["_x_member"]) & (lg["claim_type"] == xw["_x_type"]))
+    both = linked.join(cs, linked["bcid"] == cs["_c_id"])
+    return both.where(F.col("legacy_outcome") != F.col("case_outcome")).select(
+        "member_number", "claim_type", "bcid", "legacy_outcome", "case_outcome"
+    )
+
+
 class BindJob:
     """Legacy claims + crosswalk + case benefits -> claim register (built on first use)."""
 

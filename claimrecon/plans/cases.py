@@ -184,6 +184,26 @@ def orphan_side_payments(manual: DataFrame, benefits: DataFrame) -> DataFrame:
     return orphans.select("row_no", "sheet", "benefit_claimed_id", "gross")
 
 
+def unlinked_payment_lines(payment_lines: DataFrame, benefits: DataFrame) -> DataFrame:
+    """Case-system payment lines that name no benefit, or a benefit outside Group business.
+
+    Such lines never reach a benefit's paid total; ``reason`` says which case applies.
+    """
+    lines = once_per_row(payment_lines.select("row_no", "payment_name", "benefit_claimed_id", "amount"))
+    kinds = (
+        benefits.where(F.col("case_number").isNotNull())
+        .groupBy(F.col("benefit_claimed_id").alias("_b_id"))
+        .agg(F.max(F.col("business_type") == "Group").alias("_group"))
+    )
+    out = lines.join(kinds, lines["benefit_claimed_id"] == kinds["_b_id"], "left")
+    reason = F.when(F.col("_b_id").isNull(), F.lit("no such benefit")).when(
+        ~F.coalesce(F.col("_group"), F.lit(False)), F.lit("not group business")
+    )
+    return out.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
+        "row_no", "payment_name", "benefit_claimed_id", "amount", "reason"
+    )
+
+
 def manual_payment_totals(manual: DataFrame, strip_ids: bool = False) -> DataFrame:
     """Manual payments per benefit id: gross (nulls as 0) and the paid period.
 
@@ -707,3 +727,13 @@ WHERE id IS NOT NULL AND id NOT IN ('N/A', 'NA')
   AND id NOT IN (SELECT benefit_claimed_id FROM benefits
                  WHERE case_number IS NOT NULL AND business_type = 'Group')
 """
+
+UNLINKED_PAYMENT_LINES_SQL = """
+WITH l AS (SELECT DISTINCT ON (row_no) row_no, payment_name, benefit_claimed_id, amount FROM payment_lines),
+b AS (SELECT benefit_claimed_id, bool_or(coalesce(business_type = 'Group', false)) AS grp
+      FROM benefits WHERE case_number IS NOT NULL GROUP BY benefit_claimed_id)
+SELECT l.row_no, l.payment_name, l.benefit_claimed_id, l.amount,
+       CASE WHEN b.benefit_claimed_id IS NULL THEN 'no such benefit' ELSE 'not group business' END AS reason
+FROM l LEFT JOIN b ON l.benefit_claimed_id = b.benefit_claimed_id
+WHERE b.benefit_claimed_id IS NULL OR NOT b.grp
+"""

@@ -456,3 +456,18 @@ def reconciliation_full_run(spark: SparkSession, base: str) -> DataFrame:
 def scheme_name_lookup(spark: SparkSession, base: str) -> DataFrame:
     """Scheme number to its first listed name."""
     return cases.scheme_name_lookup(_ext(spark, base)["code_maps"])
+
+
+def unlinked_payment_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Case-system payment lines that reach no Group benefit."""
+    ext = _ext(spark, base)
+    return cases.unlinked_payment_lines(ext["payment_lines"], ext["benefits"])
+
+
+def legacy_case_outcome_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Crosswalked claims whose legacy and case outcomes disagree."""
+    ext = _ext(spark, base)
+    case = cases.CaseJob(ext, P)
+    return bind.outcome_conflicts(
+        legacy.LegacyJob(ext, P).legacy_claims(), bind.crosswalk_clean(ext["crosswalk"]), case.benefits()
+    )

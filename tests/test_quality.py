@@ -102,3 +102,15 @@ def test_legacy_wins_notified_date_and_payments_add(spark):
     empty = bind.BindJob(legacy_rows.limit(0), crosswalk, case, run_date).register
     assert sorted(r.bcid for r in empty.collect()) == ["BC1", "BC2"]
     assert empty.schema == register.schema
+
+
+def test_outcome_conflicts_compare_in_case_wording(spark):
+    legacy_rows = spark.createDataFrame(
+        [(1, "DII", "Admitted"), (2, "TPD", "Declined"), (3, "DII", None)],
+        "member_number bigint, claim_type string, outcome string")
+    crosswalk = spark.createDataFrame(
+        [("1", "DII", "BC1"), ("2", "TPD", "BC2"), ("3", "DII", "BC3")], "member_number string, claim_type string, bcid string")
+    case = spark.createDataFrame([("BC1", "Admit"), ("BC2", "Withdraw"), ("BC3", "Admit")],
+                                 "benefit_claimed_id string, outcome string")
+    got = [tuple(r) for r in bind.outcome_conflicts(legacy_rows, crosswalk, case).collect()]
+    assert got == [("2", "TPD", "BC2", "Decline", "Withdraw")]

@@ -737,3 +737,96 @@ SELECT l.row_no, l.payment_name, l.benefit_claimed_id, l.amount,
 FROM l LEFT JOIN b ON l.benefit_claimed_id = b.benefit_claimed_id
 WHERE b.benefit_claimed_id IS NULL OR NOT b.grp
 """
+
+# Group benefits, one per id (first delivered), as the steps below start from them.
+_GROUP_SQL = """
+g AS (SELECT * FROM benefits WHERE case_number IS NOT NULL AND business_type = 'Group'
+      QUALIFY row_number() OVER (PARTITION BY benefit_claimed_id ORDER BY row_no) = 1)"""
+
+_CLASSIFY_SQL = f"""
+c AS (SELECT *, CASE
+    WHEN contains(lower(benefit_name), 'income protection') THEN 'DII'
+    WHEN contains(lower(benefit_name), 'business expense') THEN 'Business Expense'
+    WHEN contains(lower(benefit_name), 'terminal illness') THEN 'Death'
+    WHEN contains(lower(benefit_name), 'critical illness') THEN 'Critical Illness'
+    WHEN contains(lower(benefit_name), 'total and permanent disability') THEN 'TPD'
+    WHEN contains(lower(benefit_name), 'involuntary unemployment') THEN 'Involuntary Unemployment'
+    WHEN contains(lower(benefit_name), 'disablement') THEN 'TPD'
+    WHEN contains(lower(benefit_name), 'death benefit') THEN 'Death'
+    WHEN contains(lower(benefit_name), 'life cover') THEN 'Death'
+    WHEN contains(lower(benefit_name), 'accidental death') THEN 'Accidental Death'
+    WHEN contains(lower(benefit_name), 'accidental injury') THEN 'Accidental Injury'
+    WHEN contains(lower(benefit_name), 'premium waiver') THEN 'Premium Waiver'
+    WHEN contains(lower(benefit_name), 'super contribution') THEN 'Super Contribution'
+    WHEN contains(lower(benefit_name), 'hospital') THEN 'Hospital Benefit'
+    ELSE benefit_name END AS claim_type,
+  coalesce(benefit_amount, 0)::DECIMAL(18,2) AS amount0,
+  CASE WHEN benefit_claimed_status = 'Closed' THEN 'Closed'
+       WHEN benefit_claimed_status IS NOT NULL THEN 'Open' END AS open_status,
+  {sql_parse_date("date_of_notification")} AS date_reported,
+  CASE WHEN contains(benefit_name, 'Additional') THEN 'Additional' ELSE 'Core' END AS tier,
+  coalesce(case_number, 'NA') || '-' || coalesce(benefit_category, 'NA') || '-' ||
+    coalesce(strftime({sql_parse_date("date_of_event")}, '%Y-%m-%d'), 'NA') AS add_key,
+  {sql_parse_date("initial_decision")} AS decision
+  FROM g)"""
+
+BENEFIT_CLASSIFY_SQL = f"""
+WITH {_GROUP_SQL}, {_CLASSIFY_SQL}
+SELECT benefit_claimed_id, claim_type, amount0 AS benefit_amount, open_status, date_reported, tier, add_key,
+       add_key || '-' || tier AS sc_key
+FROM c
+"""
+
+_ROLLBACK_SQL = """
+r AS (SELECT *, decision > DATE '2019-11-13' AS late FROM c),
+rb AS (SELECT benefit_claimed_id, open_status,
+       CASE WHEN late THEN 'Pending' ELSE benefit_claimed_status END AS status,
+       CASE WHEN late THEN NULL ELSE closed_reason END AS reason,
+       CASE WHEN late THEN NULL ELSE closed_reason_category END AS category,
+       CASE WHEN late THEN NULL ELSE decision END AS decision
+       FROM r)"""
+
+BENEFIT_ROLLBACK_AS_OF_SQL = f"""
+WITH {_GROUP_SQL}, {_CLASSIFY_SQL}, {_ROLLBACK_SQL}
+SELECT benefit_claimed_id, status AS benefit_claimed_status, reason AS closed_reason,
+       category AS closed_reason_category, decision AS initial_decision, open_status
+FROM rb
+"""
+
+BENEFIT_OUTCOME_SQL = f"""
+WITH {_GROUP_SQL}, {_CLASSIFY_SQL}, {_ROLLBACK_SQL}
+SELECT benefit_claimed_id, status AS benefit_claimed_status, category AS closed_reason_category,
+  CASE WHEN status = 'Approved' THEN 'Admit'
+       WHEN status = 'Denied' THEN 'Decline'
+       WHEN status IN ('Pending', 'Under Assessment', 'Re-insurer Approval Required', 'Submitted for Approval',
+                       'Trustee Referral Required', 'Trustee Referral Completed', 'Approval Rejected')
+         THEN 'Under Assessment'
+       WHEN status = 'Closed' THEN CASE category WHEN 'None' THEN 'Withdraw' WHEN 'Approved' THEN 'Admit'
+                                                 WHEN 'Denied' THEN 'Decline' ELSE category END
+       ELSE 'Needs Investigation' END AS outcome
+FROM rb
+"""
+
+POSSIBLE_DUPLICATE_CLAIMS_SQL = f"""
+WITH {_GROUP_SQL}, {_CLASSIFY_SQL}
+SELECT benefit_claimed_id, policy, claim_type,
+       count(*) OVER (PARTITION BY policy, claim_type) > 1 AS possible_duplicate,
+       string_agg(case_number, ',' ORDER BY row_no) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING
+                                                          AND UNBOUNDED FOLLOWING) AS dup_cases
+FROM c WINDOW w AS (PARTITION BY policy, claim_type ORDER BY row_no)
+"""
+
+BENEFIT_MANUAL_PAYMENTS_SQL = f"""
+WITH {_GROUP_SQL},
+case_paid AS ({CASE_PAYMENT_TOTALS_SQL}),
+m AS (SELECT DISTINCT ON (row_no) reference AS id, gross_amount,
+             {sql_parse_serial_date("start")} AS s, {sql_parse_serial_date('"end"')} AS e
+      FROM payment_extracts WHERE source IN ('adhoc_jul_aug', 'finance_jul_aug', 'adhoc_sep', 'finance_sep')),
+mt AS (SELECT id, sum(coalesce(gross_amount, 0)) AS manual_paid, min(s) AS s, max(e) AS e FROM m GROUP BY id)
+SELECT g.benefit_claimed_id, coalesce(mt.manual_paid, 0)::DECIMAL(18,2) AS manual_paid,
+       (coalesce(cp.amount_paid, 0) + coalesce(mt.manual_paid, 0))::DECIMAL(18,2) AS amount_paid,
+       least(cp.first_payment_date, mt.s) AS first_payment_date,
+       greatest(cp.last_payment_date, mt.e) AS last_payment_date
+FROM g LEFT JOIN case_paid cp ON g.benefit_claimed_id = cp.benefit_claimed_id
+       LEFT JOIN mt ON g.benefit_claimed_id = mt.id
+"""

@@ -543,3 +543,49 @@ FROM c LEFT JOIN m ON c.claim_type = m.code
 WHERE {_d("c.finalised_date")} < DATE '2019-06-07'
 GROUP BY c.member_number, m.value HAVING count(*) > 1
 """
+
+_OPEN_COLS = """member_number, claim_type, scheme_number, scheme_name, first_name, last_name,
+  {dob} AS date_of_birth, gender, {joined} AS date_joined_fund, occupation_class, hazardous_occupation,
+  {incurred} AS date_incurred, waiting_period, gsc_benefit_period, {ebp} AS end_of_benefit_period,
+  {ecd} AS expected_closure_date""".format(
+    dob=_d("date_of_birth"), joined=_d("date_joined_fund"), incurred=_d("date_incurred"),
+    ebp=_d("end_of_benefit_period"), ecd=_d("expected_closure_date"))
+
+OPEN_CLAIMS_CLEAN_SQL = f"""
+WITH o AS (SELECT DISTINCT ON (row_no) * FROM open_claims WHERE report = 'current'),
+m AS (SELECT code, value FROM code_maps WHERE map = 'claim_type'),
+t AS (SELECT o.* REPLACE (m.value AS claim_type) FROM o LEFT JOIN m ON o.claim_type = m.code
+      WHERE coalesce(lower(o.first_name) NOT IN ('not', 'use', 'bulk member 1', 'bulk', 'member', 'do not',
+                                                 'do not use', 'not use'), true)
+        AND coalesce(lower(o.last_name) NOT IN ('not', 'use', 'bulk member 1', 'bulk', 'member', 'do not',
+                                                'do not use', 'not use'), true))
+SELECT row_no, {_OPEN_COLS},
+  (CASE WHEN claim_type = 'DII' THEN monthly_sum_insured
+        WHEN claim_type IN ('Death with TI', 'TI') THEN death_sum_insured
+        WHEN claim_type = 'TPD' THEN tpd_sum_insured
+        WHEN claim_type = 'Trauma' THEN trauma_sum_insured ELSE 0 END)::DECIMAL(22,6) AS sum_insured,
+  source_of_claim, {_d("date_notified")} AS date_notified, indexation, possibly_reopened,
+  {_d("report_run_date")} AS report_run_date, true AS open_flag
+FROM t WHERE {_d("report_run_date")} BETWEEN DATE '2014-01-01' AND DATE '2019-06-08'
+"""
+
+HISTORY_CLAIMS_CLEAN_SQL = f"""
+WITH h AS (SELECT * FROM open_claims WHERE report = 'history'
+           QUALIFY row_number() OVER (PARTITION BY member_number, claim_type ORDER BY row_no) = 1)
+SELECT row_no, {_OPEN_COLS},
+  (CASE WHEN claim_type = 'DII' THEN annual_sum_insured / 12
+        WHEN claim_type IN ('Death with TI', 'TI') THEN death_sum_insured
+        WHEN claim_type = 'Trauma' THEN trauma_sum_insured ELSE 0 END)::DECIMAL(22,6) AS sum_insured,
+  source_of_claim, {_d("date_notified")} AS date_notified, indexation, possibly_reopened,
+  NULL::DATE AS report_run_date, NULL::BOOLEAN AS open_flag
+FROM h
+"""
+
+OPEN_WITH_MISSING_HISTORY_SQL = f"""
+WITH o AS ({OPEN_CLAIMS_CLEAN_SQL}), h AS ({HISTORY_CLAIMS_CLEAN_SQL})
+SELECT row_no, member_number, claim_type, sum_insured, date_incurred, date_notified, open_flag FROM o
+UNION ALL
+SELECT row_no, member_number, claim_type, sum_insured, date_incurred, date_notified, open_flag FROM h
+WHERE NOT EXISTS (SELECT 1 FROM o WHERE o.member_number IS NOT DISTINCT FROM h.member_number
+                                  AND o.claim_type IS NOT DISTINCT FROM h.claim_type)
+"""

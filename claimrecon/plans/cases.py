@@ -830,3 +830,12 @@ SELECT g.benefit_claimed_id, coalesce(mt.manual_paid, 0)::DECIMAL(18,2) AS manua
 FROM g LEFT JOIN case_paid cp ON g.benefit_claimed_id = cp.benefit_claimed_id
        LEFT JOIN mt ON g.benefit_claimed_id = mt.id
 """
+
+DESCOPED_PAID_BENEFITS_SQL = f"""
+WITH {_GROUP_SQL}, paid AS ({BENEFIT_MANUAL_PAYMENTS_SQL})
+SELECT g.case_number, g.benefit_claimed_id, g.benefit_name, paid.amount_paid, g.benefit_claimed_status,
+       g.closed_reason
+FROM g JOIN paid ON g.benefit_claimed_id = paid.benefit_claimed_id
+WHERE paid.amount_paid > 0
+  AND g.closed_reason IN ('Not a Legitimate Benefit', 'Duplicate Claim in the Administration System')
+"""

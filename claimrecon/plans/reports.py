@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimrecon.functions.dates import date_parse_fails
+from claimrecon.functions.dates import date_parse_fails, sql_parse_date, sql_parse_serial_date
 from claimrecon.operators.relational import once_per_row
 from claimrecon.params import MANUAL_SHEETS
 from claimrecon.sources.schemas import DATE_TEXT_COLUMNS
@@ -67,3 +67,22 @@ def scheme_claim_summary(register: DataFrame) -> DataFrame:
         F.coalesce(F.sum("benefit_amount"), F.lit(0)).cast("decimal(38,6)").alias("benefit_total"),
         F.coalesce(F.sum("amount_paid"), F.lit(0)).cast("decimal(38,2)").alias("paid_total"),
     )
+
+
+# --------------------------------------------------------------------------- reference SQL
+
+
+def _failure_sql(table: str, column: str) -> str:
+    missing = f"({column} IS NULL OR trim({column}) IN ('', 'NA', 'N/A'))"
+    parsed = sql_parse_date(column)
+    if table == "payment_extracts" and column in ('start', '"end"'):
+        parsed = (f"(CASE WHEN source IN {MANUAL_SHEETS!r} THEN {sql_parse_serial_date(column)} "
+                  f"ELSE {sql_parse_date(column)} END)")
+    name = column.strip('"')
+    return (f"SELECT '{table}' AS table_name, '{name}' AS column_name, row_no, {column} AS value "
+            f"FROM (SELECT DISTINCT ON (row_no) * FROM {table}) WHERE NOT {missing} AND {parsed} IS NULL")
+
+
+DATE_PARSE_FAILURES_SQL = "\nUNION ALL\n".join(
+    _failure_sql(t, f'"{c}"' if c == "end" else c) for t, cols in DATE_TEXT_COLUMNS.items() for c in cols
+)

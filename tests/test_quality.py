@@ -114,3 +114,14 @@ def test_outcome_conflicts_compare_in_case_wording(spark):
                                  "benefit_claimed_id string, outcome string")
     got = [tuple(r) for r in bind.outcome_conflicts(legacy_rows, crosswalk, case).collect()]
     assert got == [("2", "TPD", "BC2", "Decline", "Withdraw")]
+
+
+def test_supplied_member_fields_are_checked(spark):
+    from pyspark.sql import functions as F
+
+    df = register_frame(spark, [{"bcid": "B1"}, {"bcid": "B2"}])
+    with_state = df.withColumn("state_of_residence", F.when(F.col("bcid") == "B1", F.lit("NSW")))
+    always = labels(df, "tender_exceptions")
+    checked = labels(with_state, "tender_exceptions")
+    assert "Missing State Of Residence" in always["B1"] and "Missing State Of Residence" in always["B2"]
+    assert "Missing State Of Residence" not in checked["B1"] and "Missing State Of Residence" in checked["B2"]

@@ -33,6 +33,8 @@ class RunParams:
     remove_descoped: bool = False
     # Keep the case system's roll-up labels on register rows that merge both systems.
     keep_rollup_labels_on_merge: bool = False
+    # Roll riders up per key with every rider counted once and credited to one parent.
+    corrected_rollups: bool = False
 
     def for_ledger(self) -> "RunParams":
         """Parameters of the ledger variant: the case job ends at the ledger cut-off."""

@@ -499,6 +499,86 @@ def additional_benefit_rollup(benefits: DataFrame) -> DataFrame:
     ).drop("_m_key", "_m_outcome", "_m_tier", "_m_ba", "_m_si", "_m_ap")
 
 
+def _credit_first(rows: DataFrame, keys: list[str], totals: DataFrame, amounts: dict[str, str]) -> DataFrame:
+    """Join per-key ``totals`` and add them only to the first row (smallest row_no) of each key."""
+    first = key_stats(rows, keys, F.min("row_no").alias("_first"))
+    out = join_key_stats(rows, first, keys)
+    out = join_key_stats(out, totals, keys)
+    parent = F.col("row_no") == F.col("_first")
+    return out.withColumns(
+        {target: (zero_if_null(own) + F.when(parent, zero_if_null(f"_t_{own}")).otherwise(F.lit(0))).cast(MONEY)
+         for own, target in amounts.items()}
+    ).drop("_first", *[f"_t_{own}" for own in amounts])
+
+
+def super_contribution_rollup_corrected(benefits: DataFrame) -> DataFrame:
+    """Corrected rider roll-up: every rider of an ``sc_key`` is summed and credited to one parent.
+
+    Unlike :func:`super_contribution_rollup`, later riders of a case are not
+    lost and parents sharing a key are not each credited in full; the first
+    parent (smallest row_no) receives the key's total.  Riders whose key has
+    no parent are listed by :func:`unmatched_super_contributions`.
+    """
+    name = F.col("benefit_name")
+    core = benefits.where(~never_null(name.contains(SC_NAME)))
+    riders = benefits.where(never_null(name.startswith(SC_NAME) | name.startswith("Additional " + SC_NAME)))
+    totals = key_stats(
+        riders, ["sc_key"], *[F.sum(zero_if_null(c)).alias(f"_t_{c}") for c in ("benefit_amount", "sum_insured", "amount_paid")]
+    )
+    return _credit_first(core, ["sc_key"], totals, {
+        "benefit_amount": "benefit_amount_core_sc",
+        "sum_insured": "sum_insured_core_sc",
+        "amount_paid": "amount_paid_core_sc",
+    })
+
+
+def unmatched_super_contributions(benefits: DataFrame) -> DataFrame:
+    """Super-contribution riders whose ``sc_key`` has no parent benefit to roll into."""
+    name = F.col("benefit_name")
+    core_keys = benefits.where(~never_null(name.contains(SC_NAME))).select(F.col("sc_key").alias("_k"))
+    riders = benefits.where(never_null(name.startswith(SC_NAME) | name.startswith("Additional " + SC_NAME)))
+    return riders.join(core_keys, riders["sc_key"] == core_keys["_k"], "left_anti")
+
+
+def additional_benefit_rollup_corrected(benefits: DataFrame) -> DataFrame:
+    """Corrected Additional roll-up on the full (case, add_key, outcome, decision date) key.
+
+    The removed Additional rows of a group are summed, including their own
+    rolled-in riders, and credited once, to the group's first Core row, so
+    two Additional rows no longer duplicate their core row.
+    """
+    keys = ["case_number", "add_key", "outcome", "initial_decision"]
+    tiers = key_stats(benefits, keys, (F.max("tier") != F.min("tier")).alias("_both"))
+    flagged = join_key_stats(benefits, tiers, keys)
+    removed_flag = never_null(
+        (F.col("tier") == "Additional") & F.col("_both") & F.col("outcome").isin("Admit", "Decline", "Withdraw")
+    )
+    flagged = flagged.withColumn("_removed", removed_flag).drop("_both")
+    remaining = flagged.where(~F.col("_removed")).drop("_removed")
+    removed = flagged.where(F.col("_removed"))
+    totals = key_stats(removed, keys, F.sum(zero_if_null("benefit_amount_core_sc")).alias("_add_ba"),
+                       F.sum(zero_if_null("sum_insured_core_sc")).alias("_add_si"),
+                       F.sum(zero_if_null("amount_paid_core_sc")).alias("_add_ap"),
+                       F.first("outcome").alias("_add_outcome"))
+    core_rows = remaining.where(F.col("tier") == "Core")
+    first = key_stats(core_rows, keys, F.min("row_no").alias("_first"))
+    out = join_key_stats(join_key_stats(remaining, first, keys), totals, keys)
+    credited = (F.col("tier") == "Core") & (F.col("row_no") == F.col("_first"))
+
+    def add(c: str) -> F.Column:
+        return F.when(credited, F.col(c))
+
+    return out.withColumns(
+        {
+            "benefit_amount_add": add("_add_ba").cast(MONEY),
+            "outcome_add": add("_add_outcome"),
+            "benefit_amount_total": (zero_if_null("benefit_amount_core_sc") + zero_if_null(add("_add_ba"))).cast(MONEY),
+            "sum_insured_total": (zero_if_null("sum_insured_core_sc") + zero_if_null(add("_add_si"))).cast(MONEY),
+            "amount_paid_total": (zero_if_null("amount_paid_core_sc") + zero_if_null(add("_add_ap"))).cast(MONEY),
+        }
+    ).drop("_first", "_add_ba", "_add_si", "_add_ap", "_add_outcome")
+
+
 AUDIT_COLUMNS = (
     "add_key",
     "benefit_claimed_id",
@@ -628,10 +708,14 @@ class CaseJob:
 
     @cached_property
     def sc_rolled(self) -> DataFrame:
+        if self.params.corrected_rollups:
+            return super_contribution_rollup_corrected(self.prechecked)
         return super_contribution_rollup(self.prechecked)
 
     @cached_property
     def rolled_up(self) -> DataFrame:
+        if self.params.corrected_rollups:
+            return additional_benefit_rollup_corrected(self.sc_rolled)
         return additional_benefit_rollup(self.sc_rolled)
 
     @cached_property

@@ -163,3 +163,33 @@ def test_optional_corrections(spark):
     exact = {r.benefit_claimed_id: r.manual_paid for r in cases.manual_payment_totals(manual).collect()}
     stripped = {r.benefit_claimed_id: r.manual_paid for r in cases.manual_payment_totals(manual, True).collect()}
     assert exact == {" BC1 ": Decimal("5.00")} and stripped == {"BC1": Decimal("5.00")}
+
+
+def corrected(spark, rows):
+    stripped = cases.benefit_trailer_strip(extract(spark, "benefits", rows))
+    group = cases.group_benefits(stripped)
+    totals = cases.case_payment_totals(extract(spark, "payment_lines", []), extract(spark, "payments", []),
+                                       stripped, DEFAULT.cutover, END)
+    manual = cases.manual_sheets_conform(extract(spark, "payment_extracts", []))
+    paid = cases.attach_payments(group, totals, cases.manual_payment_totals(manual))
+    out = cases.benefit_outcome(cases.benefit_rollback_as_of(cases.benefit_classify(paid), END))
+    sc = cases.super_contribution_rollup_corrected(out)
+    return out, sc, cases.additional_benefit_rollup_corrected(sc)
+
+
+def test_corrected_rollups_count_every_rider_once(spark):
+    rows = [
+        benefit(1, "Income Protection", 500),
+        benefit(2, "Super Contribution - Income Protection", 50),
+        benefit(3, "Super Contribution - Income Protection", 70),
+        benefit(4, "Additional Income Protection", 10),
+        benefit(5, "Additional Income Protection", 20),
+        benefit(6, "Additional Super Contribution - Income Protection", 3),
+        benefit(7, "Super Contribution - Income Protection", 9, event="05/05/2019"),
+    ]
+    base, sc, out = corrected(spark, rows)
+    got = {r.benefit_claimed_id: r.benefit_amount_total for r in out.collect()}
+    # 500 + 50 + 70, plus the two Additional rows (10 + 20) and their rider (3), credited once.
+    assert got == {"BC0000000001": Decimal("653.00")}
+    unmatched = [r.benefit_claimed_id for r in cases.unmatched_super_contributions(base).collect()]
+    assert unmatched == ["BC0000000007"]

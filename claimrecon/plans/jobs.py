@@ -11,6 +11,7 @@ last completed stage.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,13 +98,16 @@ def full_run(spark: SparkSession, ext: Extracts, params: RunParams, folder: str
              use_ledger: bool = False) -> FullRun:
     """Raw extracts to register, exception register and counts, resuming completed stages."""
     out = folder or f"{work_folder(spark)}/reconciliation/{run_id(ext, params)}"
-    if not sinks.is_complete(spark, f"{out}/legacy_claims"):
-        run_legacy_job(ext, params, out)
-    if not sinks.is_complete(spark, f"{out}/case_benefits"):
-        if use_ledger:
-            run_case_ledger_job(ext, params, out)
-        else:
-            run_case_job(ext, params, out)
+    # The legacy and case stages are independent; run them as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        pending = []
+        if not sinks.is_complete(spark, f"{out}/legacy_claims"):
+            pending.append(pool.submit(run_legacy_job, ext, params, out))
+        if not sinks.is_complete(spark, f"{out}/case_benefits"):
+            case_job = run_case_ledger_job if use_ledger else run_case_job
+            pending.append(pool.submit(case_job, ext, params, out))
+        for stage in pending:
+            stage.result()
     if not sinks.is_complete(spark, f"{out}/register"):
         run_bind_job(spark, ext, out, params.keep_rollup_labels_on_merge)
     if not sinks.is_complete(spark, f"{out}/exception_counts"):

@@ -8,6 +8,8 @@ published columns of one step.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +39,11 @@ def _legacy(spark: SparkSession, base: str) -> legacy.LegacyJob:
 def _bind(spark: SparkSession, base: str) -> bind.BindJob:
     ext = _ext(spark, base)
     case = cases.CaseJob(ext, P)
-    return bind.BindJob(legacy.LegacyJob(ext, P).legacy_claims(), ext["crosswalk"], case.benefits(), case.run_date)
+    # The legacy and case chains share no step: build them as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        legacy_claims = pool.submit(lambda: legacy.LegacyJob(ext, P).legacy_claims())
+        benefits = pool.submit(case.benefits)
+        return bind.BindJob(legacy_claims.result(), ext["crosswalk"], benefits.result(), case.run_date)
 
 
 def _register(spark: SparkSession, base: str) -> DataFrame:

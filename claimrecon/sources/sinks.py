@@ -16,10 +16,15 @@ def write_table(df: DataFrame, path: str, spark: SparkSession | None = None) ->
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
-    """CSV with a header, blank nulls and ISO dates, replacing the previous export."""
+    """CSV with a header, blank nulls and ISO dates, replacing the previous export.
+
+    Quotes inside fields are doubled, as spreadsheet programs expect.
+    """
     (
         df.write.mode("overwrite")
         .option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", "")
         .option("dateFormat", "yyyy-MM-dd")

@@ -109,3 +109,26 @@ def test_exception_sets_replace_the_previous_run(spark, scratch_dir):
     folders = sorted(d for d in os.listdir(path) if d.startswith("exception="))
     assert folders == ["exception=orphan_b"]
     assert sinks.is_complete(spark, path)
+
+
+def test_csv_export_round_trip(spark, scratch_dir):
+    import datetime as dt
+    from decimal import Decimal
+
+    from pyspark.sql import types as T
+
+    from claimrecon.sources.delimited import read_csv_table
+
+    schema = T.StructType([
+        T.StructField("bcid", T.StringType()), T.StructField("name", T.StringType()),
+        T.StructField("decided", T.DateType()), T.StructField("paid", T.DecimalType(18, 2)),
+    ])
+    rows = [("B1", "ann, NA", dt.date(2019, 1, 5), Decimal("10.50")), ("B2", None, None, None),
+            ("B3", 'say "hi"', dt.date(2020, 2, 29), Decimal("-1.00"))]
+    df = spark.createDataFrame(rows, schema).repartition(3)
+    path = os.path.join(scratch_dir, "export")
+    sinks.write_csv(df, path)
+    text = "".join(open(os.path.join(path, f)).read() for f in sorted(os.listdir(path)) if f.endswith(".csv"))
+    assert "2019-01-05" in text and "B2,,," in text
+    back = read_csv_table(spark, path, schema).collect()
+    assert sorted(tuple(r) for r in back) == sorted(rows, key=lambda r: r[0])

@@ -96,6 +96,12 @@ def fractional_months(start: Column, end: Column) -> Column:
     return F.when(start.isNotNull() & end.isNotNull(), whole.cast("double") + rest.cast("double") / step.cast("double"))
 
 
+def run_date_in_text(c: Column | str) -> Column:
+    """The last `` d/m/yyyy`` date printed in a report trailer text, parsed day-first."""
+    found = F.regexp_extract_all(_col(c), F.lit(r" ([0-9]{1,2}/[0-9]{1,2}/[0-9]{4})"), 1)
+    return parse_date(F.try_element_at(found, F.lit(-1)))
+
+
 def iso_or_na(d: Column) -> Column:
     """ISO text of a date, or ``NA`` for null, as the case system prints keys."""
     return F.coalesce(F.date_format(d, "yyyy-MM-dd"), F.lit("NA"))

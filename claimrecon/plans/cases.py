@@ -25,7 +25,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimrecon.functions.dates import iso_or_na, parse_date, parse_serial_date, sql_parse_date, sql_parse_serial_date
+from claimrecon.functions.dates import (
+    iso_or_na,
+    parse_date,
+    parse_serial_date,
+    run_date_in_text,
+    sql_parse_date,
+    sql_parse_serial_date,
+)
 from claimrecon.functions.text import claim_type_from_name, na_text, never_null
 from claimrecon.operators.relational import (
     key_stats,
@@ -82,8 +89,7 @@ def report_run_date(benefits: DataFrame) -> DataFrame:
     text is taken, and the latest over all trailer records wins.
     """
     trailer = benefits.where(F.col("case_number").isNull())
-    found = F.regexp_extract_all(F.col("benefit_claimed_id"), F.lit(r" ([0-9]{1,2}/[0-9]{1,2}/[0-9]{4})"), 1)
-    return trailer.agg(F.max(parse_date(F.try_element_at(found, F.lit(-1)))).alias("run_date"))
+    return trailer.agg(F.max(run_date_in_text("benefit_claimed_id")).alias("run_date"))
 
 
 def group_benefits(benefits: DataFrame) -> DataFrame:

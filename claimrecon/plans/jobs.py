@@ -125,4 +125,4 @@ def export_register_csv(spark: SparkSession, register: DataFrame, folder: str |
     out = folder or f"{work_folder(spark)}/exports/{hashlib.sha1(str(register.schema).encode()).hexdigest()[:8]}"
     sinks.write_csv(register, f"{out}/register_csv")
     sinks.write_csv(quality.exception_register(register), f"{out}/exception_register_csv")
-    return spark.read.csv(f"{out}/register_csv", header=True)
+    return spark.read.option("escape", '"').csv(f"{out}/register_csv", header=True)

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import zipfile
 
+from pyspark.sql import functions as F
+
+from claimrecon.functions.dates import run_date_in_text
 from claimrecon.sources import sinks
 from claimrecon.sources.delimited import read_report_csv
 from claimrecon.sources.workbooks import read_workbooks, sheet_table
@@ -40,6 +44,8 @@ def test_report_csv_drops_banner_and_trailer_across_splits(spark, scratch_dir):
     assert next(r for r in body if r.id == "7").amount is None
     assert len(trailer) == 10
     assert sum("as at 14/11/2019" in r.text for r in trailer) == 2
+    run_date = report.trailer.agg(F.max(run_date_in_text("text"))).collect()[0][0]
+    assert run_date == dt.date(2019, 11, 14)
 
 
 def _xlsx(path, sheets):

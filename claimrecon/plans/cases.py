@@ -929,3 +929,72 @@ FROM g JOIN paid ON g.benefit_claimed_id = paid.benefit_claimed_id
 WHERE paid.amount_paid > 0
   AND g.closed_reason IN ('Not a Legitimate Benefit', 'Duplicate Claim in the Administration System')
 """
+
+# Roll-up chain over the enriched benefits (one row per claimant record), with
+# window functions standing in for the grouped facts.
+_ROLLUP_CTES = f"""
+WITH {_GROUP_SQL}, {_CLASSIFY_SQL},
+paid AS ({BENEFIT_MANUAL_PAYMENTS_SQL}),
+o AS (
+  SELECT c.benefit_claimed_id, c.case_number, c.row_no, c.benefit_name, c.tier, c.add_key,
+         c.add_key || '-' || c.tier AS sc_key, c.amount0 AS benefit_amount, c.sum_insured, paid.amount_paid,
+         c.case_type, c.case_status, c.date_reported AS notified,
+         CASE WHEN c.decision > DATE '2019-11-13' THEN NULL ELSE c.decision END AS decision,
+         CASE WHEN c.decision > DATE '2019-11-13' THEN 'Pending' ELSE c.benefit_claimed_status END AS status,
+         CASE WHEN c.decision > DATE '2019-11-13' THEN NULL ELSE c.closed_reason_category END AS category
+  FROM c JOIN paid ON c.benefit_claimed_id = paid.benefit_claimed_id),
+oc AS (
+  SELECT o.*, CASE WHEN status = 'Approved' THEN 'Admit' WHEN status = 'Denied' THEN 'Decline'
+       WHEN status IN ('Pending', 'Under Assessment', 'Re-insurer Approval Required', 'Submitted for Approval',
+                       'Trustee Referral Required', 'Trustee Referral Completed', 'Approval Rejected')
+         THEN 'Under Assessment'
+       WHEN status = 'Closed' THEN CASE category WHEN 'None' THEN 'Withdraw' WHEN 'Approved' THEN 'Admit'
+                                                 WHEN 'Denied' THEN 'Decline' ELSE category END
+       ELSE 'Needs Investigation' END AS outcome
+  FROM o),
+e AS (SELECT oc.* FROM oc LEFT JOIN case_parties p ON oc.case_number = p.case_number),
+core AS (SELECT * FROM e WHERE NOT coalesce(contains(benefit_name, 'Super Contribution'), false)),
+s AS (SELECT sc_key, benefit_amount AS ba, sum_insured AS si, amount_paid AS ap FROM e
+      WHERE starts_with(benefit_name, 'Super Contribution')
+      QUALIFY row_number() OVER (PARTITION BY case_number ORDER BY row_no) = 1),
+a AS (SELECT sc_key, benefit_amount AS ba, sum_insured AS si, amount_paid AS ap FROM e
+      WHERE starts_with(benefit_name, 'Additional Super Contribution')
+      QUALIFY row_number() OVER (PARTITION BY case_number ORDER BY row_no) = 1),
+scr AS (
+  SELECT core.*,
+    (coalesce(core.benefit_amount, 0) + coalesce(s.ba, 0) + coalesce(a.ba, 0))::DECIMAL(18,2) AS ba_sc,
+    (coalesce(core.sum_insured, 0) + coalesce(s.si, 0) + coalesce(a.si, 0))::DECIMAL(18,2) AS si_sc,
+    (coalesce(core.amount_paid, 0) + coalesce(s.ap, 0) + coalesce(a.ap, 0))::DECIMAL(18,2) AS ap_sc
+  FROM core LEFT JOIN s ON core.sc_key = s.sc_key LEFT JOIN a ON core.sc_key = a.sc_key),
+f AS (
+  SELECT *, coalesce(tier = 'Additional'
+      AND max(tier) OVER (PARTITION BY case_number, add_key, outcome, decision)
+          <> min(tier) OVER (PARTITION BY case_number, add_key, outcome, decision)
+      AND outcome IN ('Admit', 'Decline', 'Withdraw'), false) AS removed
+  FROM scr),
+gone AS (SELECT add_key AS g_key, outcome AS g_outcome, tier AS g_tier, benefit_amount AS g_ba,
+                sum_insured AS g_si, amount_paid AS g_ap FROM f WHERE removed),
+ru AS (
+  SELECT f.*, g_ba AS benefit_amount_add, g_outcome AS outcome_add,
+    (coalesce(ba_sc, 0) + coalesce(g_ba, 0))::DECIMAL(18,2) AS benefit_amount_total,
+    (coalesce(si_sc, 0) + coalesce(g_si, 0))::DECIMAL(18,2) AS sum_insured_total,
+    (coalesce(ap_sc, 0) + coalesce(g_ap, 0))::DECIMAL(18,2) AS amount_paid_total
+  FROM f LEFT JOIN gone ON f.add_key = g_key AND f.outcome = g_outcome AND f.tier <> g_tier
+  WHERE NOT f.removed)"""
+
+SUPER_CONTRIBUTION_ROLLUP_SQL = _ROLLUP_CTES + """
+SELECT benefit_claimed_id, benefit_amount, sum_insured, amount_paid, ba_sc AS benefit_amount_core_sc,
+       si_sc AS sum_insured_core_sc, ap_sc AS amount_paid_core_sc
+FROM scr
+"""
+
+ADDITIONAL_BENEFIT_ROLLUP_SQL = _ROLLUP_CTES + """
+SELECT benefit_claimed_id, benefit_amount_add, outcome_add, benefit_amount_total, sum_insured_total,
+       amount_paid_total
+FROM ru
+"""
+
+BENEFIT_SCOPE_SQL = _ROLLUP_CTES + """
+SELECT benefit_claimed_id, case_type, case_status, notified AS date_of_notification
+FROM ru WHERE case_type = 'Claim' AND case_status <> 'Incomplete' AND notified <= DATE '2019-11-13'
+"""

@@ -589,3 +589,137 @@ SELECT row_no, member_number, claim_type, sum_insured, date_incurred, date_notif
 WHERE NOT EXISTS (SELECT 1 FROM o WHERE o.member_number IS NOT DISTINCT FROM h.member_number
                                   AND o.claim_type IS NOT DISTINCT FROM h.claim_type)
 """
+
+_OPEN_ALL_SQL = f"""
+ocl AS ({OPEN_CLAIMS_CLEAN_SQL}), hcl AS ({HISTORY_CLAIMS_CLEAN_SQL}),
+oa AS (SELECT * FROM ocl UNION ALL
+       SELECT * REPLACE (NULL::BOOLEAN AS open_flag) FROM hcl
+       WHERE NOT EXISTS (SELECT 1 FROM ocl WHERE ocl.member_number IS NOT DISTINCT FROM hcl.member_number
+                                         AND ocl.claim_type IS NOT DISTINCT FROM hcl.claim_type)),
+cc AS ({CLOSED_CLAIMS_CLEAN_SQL}), pt AS ({LEGACY_PAYMENT_TOTALS_SQL}),
+mg AS (
+  SELECT coalesce(o.member_number, c.member_number) AS member_number,
+         coalesce(o.claim_type, c.claim_type) AS claim_type,
+         coalesce(o.scheme_number, c.policy_number) AS scheme_number,
+         coalesce(o.scheme_name, c.policy_name) AS scheme_name,
+         CASE WHEN o.first_name IS NULL THEN c.customer_name
+              ELSE o.first_name || ', ' || coalesce(o.last_name, 'NA') END AS name,
+         coalesce(o.gender, c.gender) AS gender, coalesce(o.date_of_birth, c.date_of_birth) AS date_of_birth,
+         coalesce(o.date_incurred, c.date_of_claim) AS date_incurred,
+         coalesce(o.date_notified, c.date_notified) AS date_notified,
+         c.decision_date, c.finalised_date,
+         coalesce(c.insured_amount, o.sum_insured)::DECIMAL(22,6) AS sum_insured,
+         greatest(p.amount_paid, c.total_gross_payment)::DECIMAL(18,2) AS amount_paid,
+         coalesce(o.source_of_claim, c.cause_of_claim) AS cause_of_claim,
+         c.decision, c.reason_for_closure, p.first_payment_date, p.last_payment_date, p.processed_date,
+         p.multiple_payments, o.open_flag, o.date_joined_fund, o.occupation_class, o.hazardous_occupation,
+         o.waiting_period, o.gsc_benefit_period, o.end_of_benefit_period, o.expected_closure_date,
+         o.indexation, o.possibly_reopened, o.report_run_date
+  FROM oa o FULL JOIN cc c ON o.member_number IS NOT DISTINCT FROM c.member_number
+                          AND o.claim_type IS NOT DISTINCT FROM c.claim_type
+  LEFT JOIN pt p ON coalesce(o.member_number, c.member_number) IS NOT DISTINCT FROM p.member_number
+                AND coalesce(o.claim_type, c.claim_type) IS NOT DISTINCT FROM p.claim_type),
+bf AS (
+  SELECT mg.* REPLACE (
+    coalesce(mg.date_joined_fund, h.date_joined_fund) AS date_joined_fund,
+    coalesce(mg.occupation_class, h.occupation_class) AS occupation_class,
+    coalesce(mg.hazardous_occupation, h.hazardous_occupation) AS hazardous_occupation,
+    coalesce(mg.waiting_period, h.waiting_period) AS waiting_period,
+    coalesce(mg.gsc_benefit_period, h.gsc_benefit_period) AS gsc_benefit_period,
+    coalesce(mg.end_of_benefit_period, h.end_of_benefit_period) AS end_of_benefit_period,
+    coalesce(mg.expected_closure_date, h.expected_closure_date) AS expected_closure_date,
+    coalesce(mg.indexation, h.indexation) AS indexation,
+    coalesce(mg.possibly_reopened, h.possibly_reopened) AS possibly_reopened)
+  FROM mg LEFT JOIN hcl h ON mg.member_number IS NOT DISTINCT FROM h.member_number
+                         AND mg.claim_type IS NOT DISTINCT FROM h.claim_type),
+om AS (SELECT code, CASE WHEN decision IS NULL OR decision = '' THEN 'NA' ELSE decision END AS d,
+              CASE WHEN closure_reason IS NULL OR closure_reason = '' THEN 'NA' ELSE closure_reason END AS r,
+              value FROM code_maps WHERE map = 'outcome'),
+cl AS (
+  SELECT bf.*, om.value AS outcome FROM bf JOIN om
+    ON bf.claim_type = om.code
+   AND CASE WHEN bf.decision IS NULL OR bf.decision = '' THEN 'NA' ELSE bf.decision END = om.d
+   AND CASE WHEN bf.reason_for_closure IS NULL OR bf.reason_for_closure = '' THEN 'NA'
+            ELSE bf.reason_for_closure END = om.r
+  WHERE bf.reason_for_closure IS DISTINCT FROM 'Set up in error')"""
+
+OPEN_CLOSED_MERGE_SQL = f"""
+WITH {_OPEN_ALL_SQL}
+SELECT member_number, claim_type, scheme_number, scheme_name, name, gender, date_of_birth, date_incurred,
+       date_notified, decision_date, finalised_date, sum_insured, amount_paid, cause_of_claim, decision,
+       reason_for_closure, first_payment_date, last_payment_date, processed_date, multiple_payments, open_flag
+FROM mg
+"""
+
+HISTORY_BACKFILL_SQL = f"""
+WITH {_OPEN_ALL_SQL}
+SELECT member_number, claim_type, date_joined_fund, occupation_class, hazardous_occupation, waiting_period,
+       gsc_benefit_period, end_of_benefit_period, expected_closure_date, indexation, possibly_reopened
+FROM bf
+"""
+
+LEGACY_OUTCOME_CLASSIFY_SQL = f"""
+WITH {_OPEN_ALL_SQL}
+SELECT member_number, claim_type, decision, reason_for_closure, outcome FROM cl
+"""
+
+
+def _feed_sql(feed: str, source: str, target: str) -> str:
+    """One override feed applied to claims CTE ``source`` as CTE ``target`` (reference SQL)."""
+    claim_type = "claim_type"
+    if feed == "return":
+        stripped = "regexp_replace(claim_type, '-Any|-Own|-Other|-Personal', '', 'g')"
+        claim_type = f"CASE WHEN {stripped} = 'Death' THEN 'Death with TI' ELSE {stripped} END"
+    status = f"(SELECT outcome FROM ({FEED_STATUS_NORMALIZE_SQL}) n WHERE n.row_no = f.row_no)"
+    sum_insured = "coalesce(f.sum_insured::DECIMAL(22,6), s.sum_insured)" if feed != "return" else "s.sum_insured"
+    paid = "greatest(s.amount_paid, f.amount_paid)::DECIMAL(18,2)" if feed != "database" else "s.amount_paid"
+    return f"""
+{target}_f AS (SELECT DISTINCT ON (row_no) row_no, TRY_CAST(trim(member_number) AS BIGINT) AS member_number,
+               {claim_type} AS claim_type, event_date, notified_date, decision_date, amount_paid, sum_insured
+               FROM feed_claims WHERE feed = '{feed}'),
+{target} AS (
+  SELECT s.* REPLACE (coalesce(f.event_date, s.date_incurred) AS date_incurred,
+                      coalesce(f.notified_date, s.date_notified) AS date_notified,
+                      coalesce(f.decision_date, s.decision_date) AS decision_date,
+                      {sum_insured} AS sum_insured,
+                      coalesce({status}, s.outcome) AS outcome,
+                      {paid} AS amount_paid)
+  FROM {source} s LEFT JOIN {target}_f f ON s.member_number IS NOT DISTINCT FROM f.member_number
+                                        AND s.claim_type IS NOT DISTINCT FROM f.claim_type)"""
+
+
+_OVERRIDE_SQL = (
+    _OPEN_ALL_SQL + ","
+    + _feed_sql("database", "cl", "db") + ","
+    + _feed_sql("submission", "db", "sb") + ","
+    + _feed_sql("return", "sb", "rt")
+)
+
+DATABASE_FEED_OVERRIDE_SQL = f"""
+WITH {_OVERRIDE_SQL}
+SELECT member_number, claim_type, date_incurred, date_notified, decision_date, sum_insured, outcome, amount_paid
+FROM db
+"""
+
+SUBMISSION_FEED_OVERRIDE_SQL = f"""
+WITH {_OVERRIDE_SQL}
+SELECT member_number, claim_type, date_incurred, date_notified, decision_date, sum_insured, outcome, amount_paid
+FROM sb
+"""
+
+RETURN_FEED_OVERRIDE_SQL = f"""
+WITH {_OVERRIDE_SQL}
+SELECT member_number, claim_type, date_incurred, date_notified, decision_date, sum_insured, outcome, amount_paid
+FROM rt
+"""
+
+LEGACY_CLAIMS_BUILD_SQL = f"""
+WITH {_OVERRIDE_SQL}
+SELECT member_number, claim_type, scheme_number, scheme_name, name, gender, date_of_birth, date_incurred,
+       date_notified, decision_date, finalised_date, date_joined_fund, occupation_class, hazardous_occupation,
+       waiting_period, gsc_benefit_period, end_of_benefit_period, expected_closure_date, indexation,
+       possibly_reopened, sum_insured, amount_paid, first_payment_date, last_payment_date, processed_date,
+       multiple_payments, cause_of_claim, decision, reason_for_closure, outcome, open_flag,
+       CASE WHEN open_flag THEN 'Open' ELSE 'Closed' END AS status, report_run_date
+FROM rt
+"""

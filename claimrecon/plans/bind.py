@@ -234,3 +234,62 @@ SELECT DISTINCT ON (row_no) row_no, string_split(key1, ',')[1] AS member_number,
   coalesce(new_bc, key2_bc) AS bcid
 FROM crosswalk
 """
+
+
+def _register_sql() -> str:
+    """CTEs for the register over the legacy and case reference statements."""
+    from claimrecon.plans.cases import CASE_BENEFITS_BUILD_SQL, REPORT_RUN_DATE_SQL
+    from claimrecon.plans.legacy import LEGACY_CLAIMS_BUILD_SQL
+
+    return f"""
+WITH lc AS ({LEGACY_CLAIMS_BUILD_SQL}), cb AS ({CASE_BENEFITS_BUILD_SQL}), rd AS ({REPORT_RUN_DATE_SQL}),
+xw AS ({CROSSWALK_CLEAN_SQL}),
+m AS (
+  SELECT coalesce(c.scheme, l.scheme_number) AS scheme_number, coalesce(c.scheme_name, l.scheme_name) AS scheme_name,
+    l.member_number::VARCHAR AS member_number, xw.bcid, NULL::VARCHAR AS legacy_claim_number_cv, l.name,
+    coalesce(l.gender, c.gender) AS gender, coalesce(c.birth_date, l.date_of_birth) AS date_of_birth,
+    l.claim_type, coalesce(c.date_of_event, l.date_incurred) AS date_of_event,
+    coalesce(l.date_notified, c.date_of_notification) AS date_notified,
+    coalesce(l.date_notified, c.date_of_notification) AS date_reported,
+    coalesce(l.decision_date, c.initial_decision) AS decision_date,
+    coalesce(c.waiting_period, l.waiting_period) AS waiting_period,
+    coalesce(c.waiting_units, 'Days') AS waiting_units,
+    coalesce(c.benefit_amount_total::DECIMAL(22,6), l.sum_insured)::DECIMAL(22,6) AS benefit_amount,
+    coalesce(c.outcome, l.outcome) AS outcome, coalesce(c.closed_reason, l.reason_for_closure) AS closed_reason,
+    greatest(c.benefit_closure_date, l.finalised_date) AS closed_date,
+    coalesce(c.cause, l.cause_of_claim) AS claim_cause, l.gsc_benefit_period, l.end_of_benefit_period,
+    l.date_joined_fund, (coalesce(l.amount_paid, 0) + coalesce(c.amount_paid_total, 0))::DECIMAL(18,2) AS amount_paid,
+    least(l.first_payment_date, c.first_payment_date) AS first_payment_date,
+    greatest(l.last_payment_date, c.last_payment_date) AS last_payment_date,
+    l.processed_date, (SELECT run_date FROM rd) AS report_run_date, '' AS sc_additional_exceptions
+  FROM lc l LEFT JOIN xw ON l.member_number::VARCHAR = xw.member_number AND l.claim_type = xw.claim_type
+            LEFT JOIN cb c ON xw.bcid = c.benefit_claimed_id),
+h AS (
+  SELECT * REPLACE (
+    CASE outcome WHEN 'Admitted' THEN 'Admit' WHEN 'Declined' THEN 'Decline' WHEN 'Withdrawn' THEN 'Withdraw'
+                 WHEN 'Open' THEN 'Needs Investigation' WHEN 'Contradictory Outcome' THEN 'Needs Investigation'
+                 ELSE outcome END AS outcome,
+    CASE WHEN claim_type = 'Death' THEN 'Death with TI' ELSE claim_type END AS claim_type)
+  FROM m),
+app AS (
+  SELECT scheme, scheme_name, NULL::VARCHAR, benefit_claimed_id, legacy_claim_number,
+    coalesce(lower(first_name), 'NA') || ',' || coalesce(lower(last_name), 'NA'), gender, birth_date, claim_type,
+    date_of_event, date_of_notification, date_reported, initial_decision, waiting_period, waiting_units,
+    benefit_amount_total::DECIMAL(22,6), outcome, closed_reason, benefit_closure_date, cause, benefit_period,
+    end_of_benefit_period, date_joined_fund, amount_paid_total::DECIMAL(18,2), first_payment_date,
+    last_payment_date, last_processed_date, report_run_date, sc_additional_exceptions
+  FROM cb WHERE benefit_claimed_id NOT IN (SELECT bcid FROM h WHERE bcid IS NOT NULL)),
+reg AS (
+  SELECT * REPLACE (CASE WHEN claim_type = 'Death' THEN 'Death with TI' ELSE claim_type END AS claim_type)
+  FROM (SELECT * FROM h UNION ALL SELECT * FROM app))"""
+
+
+LEGACY_CASE_MERGE_SQL = _register_sql() + "\nSELECT * FROM m\n"
+
+OUTCOME_LABEL_HARMONIZE_SQL = _register_sql() + "\nSELECT bcid, member_number, claim_type, outcome FROM h\n"
+
+CASE_ONLY_APPEND_SQL = _register_sql() + """
+SELECT bcid, member_number, name, claim_type, legacy_claim_number_cv, benefit_amount, amount_paid, outcome FROM reg
+"""
+
+CLAIM_REGISTER_BUILD_SQL = _register_sql() + "\nSELECT * FROM reg\n"

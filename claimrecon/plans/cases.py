@@ -935,14 +935,22 @@ WHERE paid.amount_paid > 0
 _ROLLUP_CTES = f"""
 WITH {_GROUP_SQL}, {_CLASSIFY_SQL},
 paid AS ({BENEFIT_MANUAL_PAYMENTS_SQL}),
+cpt AS ({CASE_PAYMENT_TOTALS_SQL}),
 o AS (
-  SELECT c.benefit_claimed_id, c.case_number, c.row_no, c.benefit_name, c.tier, c.add_key,
-         c.add_key || '-' || c.tier AS sc_key, c.amount0 AS benefit_amount, c.sum_insured, paid.amount_paid,
-         c.case_type, c.case_status, c.date_reported AS notified,
+  SELECT c.benefit_claimed_id, c.case_number, c.row_no, c.benefit_name, c.benefit_category, c.policy, c.tier,
+         c.add_key, c.add_key || '-' || c.tier AS sc_key, c.amount0 AS benefit_amount, c.sum_insured,
+         paid.amount_paid, paid.manual_paid, paid.first_payment_date, paid.last_payment_date,
+         cpt.last_processed_date, c.claim_type, c.open_status, c.case_type, c.case_status,
+         c.date_reported AS notified, c.date_reported, {sql_parse_date("c.date_of_event")} AS date_of_event,
+         {sql_parse_date("c.end_of_benefit_period")} AS end_of_benefit_period,
+         {sql_parse_date("c.effective_date_of_claim_closure")} AS benefit_closure_date,
+         c.benefit_period, c.waiting_period, c.waiting_units, c.pas_claim,
          CASE WHEN c.decision > DATE '2019-11-13' THEN NULL ELSE c.decision END AS decision,
          CASE WHEN c.decision > DATE '2019-11-13' THEN 'Pending' ELSE c.benefit_claimed_status END AS status,
+         CASE WHEN c.decision > DATE '2019-11-13' THEN NULL ELSE c.closed_reason END AS closed_reason,
          CASE WHEN c.decision > DATE '2019-11-13' THEN NULL ELSE c.closed_reason_category END AS category
-  FROM c JOIN paid ON c.benefit_claimed_id = paid.benefit_claimed_id),
+  FROM c JOIN paid ON c.benefit_claimed_id = paid.benefit_claimed_id
+         LEFT JOIN cpt ON c.benefit_claimed_id = cpt.benefit_claimed_id),
 oc AS (
   SELECT o.*, CASE WHEN status = 'Approved' THEN 'Admit' WHEN status = 'Denied' THEN 'Decline'
        WHEN status IN ('Pending', 'Under Assessment', 'Re-insurer Approval Required', 'Submitted for Approval',
@@ -950,14 +958,39 @@ oc AS (
          THEN 'Under Assessment'
        WHEN status = 'Closed' THEN CASE category WHEN 'None' THEN 'Withdraw' WHEN 'Approved' THEN 'Admit'
                                                  WHEN 'Denied' THEN 'Decline' ELSE category END
-       ELSE 'Needs Investigation' END AS outcome
+       ELSE 'Needs Investigation' END AS outcome,
+    count(*) OVER (PARTITION BY policy, claim_type) > 1 AS possible_duplicate,
+    string_agg(case_number, ',' ORDER BY row_no) OVER (PARTITION BY policy, claim_type) AS dup_cases
   FROM o),
-e AS (SELECT oc.* FROM oc LEFT JOIN case_parties p ON oc.case_number = p.case_number),
-core AS (SELECT * FROM e WHERE NOT coalesce(contains(benefit_name, 'Super Contribution'), false)),
-s AS (SELECT sc_key, benefit_amount AS ba, sum_insured AS si, amount_paid AS ap FROM e
+sn AS ({SCHEME_NAME_LOOKUP_SQL}),
+dg AS ({LATEST_CASE_DIAGNOSIS_SQL}),
+e AS (
+  SELECT oc.*, lower(p.first_name) AS first_name, p.middle_name, lower(p.last_name) AS last_name,
+         {sql_parse_date("p.birth_date")} AS birth_date, p.gender, p.scheme, sn.scheme_name,
+         {sql_parse_date("p.date_joined_fund")} AS date_joined_fund, p.legacy_member AS legacy_claim_number,
+         dg.cause
+  FROM oc LEFT JOIN case_parties p ON oc.case_number = p.case_number
+          LEFT JOIN sn ON p.scheme = sn.scheme_number
+          LEFT JOIN dg ON oc.case_number = dg.case_number),
+pre AS (
+  SELECT e.*,
+    (CASE WHEN count(*) OVER (PARTITION BY sc_key) = 1 AND contains(benefit_name, 'Super Contribution')
+               AND benefit_category = 'Group GSC'
+          THEN 'SC DoE misaligned with Core/Additional Benefit - ' ELSE '' END)
+    || (CASE WHEN count(*) OVER (PARTITION BY case_number, benefit_amount) > 1
+             THEN 'Multiple BCs with the same Benefit Amount in the same Case - ' ELSE '' END)
+    || (CASE WHEN bool_or(NOT coalesce(contains(benefit_name, 'Super Contribution'), false) AND benefit_amount = 1)
+                    OVER (PARTITION BY case_number, date_of_event)
+              AND bool_or(NOT coalesce(contains(benefit_name, 'Super Contribution'), false) AND benefit_amount <> 1)
+                    OVER (PARTITION BY case_number, date_of_event)
+             THEN '<Additional Benefit, Core Benefit> pair with $1 Sum Insured - ' ELSE '' END)
+      AS sc_additional_exceptions
+  FROM e),
+core AS (SELECT * FROM pre WHERE NOT coalesce(contains(benefit_name, 'Super Contribution'), false)),
+s AS (SELECT sc_key, benefit_amount AS ba, sum_insured AS si, amount_paid AS ap FROM pre
       WHERE starts_with(benefit_name, 'Super Contribution')
       QUALIFY row_number() OVER (PARTITION BY case_number ORDER BY row_no) = 1),
-a AS (SELECT sc_key, benefit_amount AS ba, sum_insured AS si, amount_paid AS ap FROM e
+a AS (SELECT sc_key, benefit_amount AS ba, sum_insured AS si, amount_paid AS ap FROM pre
       WHERE starts_with(benefit_name, 'Additional Super Contribution')
       QUALIFY row_number() OVER (PARTITION BY case_number ORDER BY row_no) = 1),
 scr AS (
@@ -980,7 +1013,18 @@ ru AS (
     (coalesce(si_sc, 0) + coalesce(g_si, 0))::DECIMAL(18,2) AS sum_insured_total,
     (coalesce(ap_sc, 0) + coalesce(g_ap, 0))::DECIMAL(18,2) AS amount_paid_total
   FROM f LEFT JOIN gone ON f.add_key = g_key AND f.outcome = g_outcome AND f.tier <> g_tier
-  WHERE NOT f.removed)"""
+  WHERE NOT f.removed),
+rd AS ({REPORT_RUN_DATE_SQL}),
+cb AS (
+  SELECT benefit_claimed_id, case_number, scheme, scheme_name, first_name, middle_name, last_name, birth_date,
+         gender, claim_type, date_of_event, notified AS date_of_notification, date_reported,
+         decision AS initial_decision, waiting_period, waiting_units, status AS benefit_claimed_status,
+         closed_reason, category AS closed_reason_category, open_status, outcome, benefit_amount_total,
+         sum_insured_total, amount_paid_total, first_payment_date, last_payment_date, last_processed_date,
+         benefit_period, end_of_benefit_period, benefit_closure_date, date_joined_fund, cause,
+         legacy_claim_number, possible_duplicate, dup_cases, sc_additional_exceptions,
+         (SELECT run_date FROM rd) AS report_run_date
+  FROM ru WHERE case_type = 'Claim' AND case_status <> 'Incomplete' AND notified <= DATE '2019-11-13')"""
 
 SUPER_CONTRIBUTION_ROLLUP_SQL = _ROLLUP_CTES + """
 SELECT benefit_claimed_id, benefit_amount, sum_insured, amount_paid, ba_sc AS benefit_amount_core_sc,
@@ -998,3 +1042,7 @@ BENEFIT_SCOPE_SQL = _ROLLUP_CTES + """
 SELECT benefit_claimed_id, case_type, case_status, notified AS date_of_notification
 FROM ru WHERE case_type = 'Claim' AND case_status <> 'Incomplete' AND notified <= DATE '2019-11-13'
 """
+
+CASE_BENEFITS_BUILD_SQL = _ROLLUP_CTES + """
+SELECT * FROM cb
+"""

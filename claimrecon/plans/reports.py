@@ -86,3 +86,26 @@ def _failure_sql(table: str, column: str) -> str:
 DATE_PARSE_FAILURES_SQL = "\nUNION ALL\n".join(
     _failure_sql(t, f'"{c}"' if c == "end" else c) for t, cols in DATE_TEXT_COLUMNS.items() for c in cols
 )
+
+
+def _on_register(select: str) -> str:
+    from claimrecon.plans.bind import _register_sql
+
+    return _register_sql() + "\n" + select + "\n"
+
+
+SCHEME_SCOPED_REGISTER_SQL = _on_register(
+    "SELECT scheme_number, bcid, member_number, claim_type, outcome FROM reg "
+    "WHERE scheme_number IN ('S-10000', 'S-10001')"
+)
+
+RECENT_OR_UNDECIDED_CLAIMS_SQL = _on_register(
+    "SELECT bcid, member_number, decision_date, outcome FROM reg "
+    "WHERE decision_date >= DATE '2014-11-13' OR outcome IN ('Under Assessment', 'Needs Investigation')"
+)
+
+SCHEME_CLAIM_SUMMARY_SQL = _on_register(
+    "SELECT scheme_number, outcome, count(*) AS claims, "
+    "coalesce(sum(benefit_amount), 0)::DECIMAL(38,6) AS benefit_total, "
+    "coalesce(sum(amount_paid), 0)::DECIMAL(38,2) AS paid_total FROM reg GROUP BY scheme_number, outcome"
+)

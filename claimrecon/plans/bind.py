@@ -293,3 +293,15 @@ SELECT bcid, member_number, name, claim_type, legacy_claim_number_cv, benefit_am
 """
 
 CLAIM_REGISTER_BUILD_SQL = _register_sql() + "\nSELECT * FROM reg\n"
+
+LEGACY_CASE_OUTCOME_CONFLICTS_SQL = _register_sql() + """
+, lx AS (
+  SELECT l.member_number::VARCHAR AS member_number, l.claim_type, xw.bcid,
+    CASE l.outcome WHEN 'Admitted' THEN 'Admit' WHEN 'Declined' THEN 'Decline' WHEN 'Withdrawn' THEN 'Withdraw'
+                   WHEN 'Open' THEN 'Needs Investigation' WHEN 'Contradictory Outcome' THEN 'Needs Investigation'
+                   ELSE l.outcome END AS legacy_outcome
+  FROM lc l JOIN xw ON l.member_number::VARCHAR = xw.member_number AND l.claim_type = xw.claim_type)
+SELECT lx.member_number, lx.claim_type, lx.bcid, lx.legacy_outcome, c.outcome AS case_outcome
+FROM lx JOIN cb c ON lx.bcid = c.benefit_claimed_id
+WHERE lx.legacy_outcome <> c.outcome
+"""

@@ -1046,3 +1046,42 @@ FROM ru WHERE case_type = 'Claim' AND case_status <> 'Incomplete' AND notified <
 CASE_BENEFITS_BUILD_SQL = _ROLLUP_CTES + """
 SELECT * FROM cb
 """
+
+BENEFIT_ENRICH_SQL = _ROLLUP_CTES + """
+SELECT benefit_claimed_id, case_number, first_name, middle_name, last_name, birth_date, gender, scheme, scheme_name,
+       date_joined_fund, legacy_claim_number, cause
+FROM e
+"""
+
+ADDITIONAL_ROLLUP_AUDIT_SQL = _ROLLUP_CTES + """
+SELECT add_key, benefit_claimed_id, benefit_name, benefit_amount, benefit_amount_add, benefit_amount_total,
+       status AS benefit_claimed_status, closed_reason, outcome, outcome_add, sc_additional_exceptions
+FROM ru WHERE benefit_amount_add > 0
+"""
+
+BENEFIT_ROLLUP_PRECHECKS_SQL = f"""
+WITH {_GROUP_SQL}, {_CLASSIFY_SQL},
+k AS (SELECT *, add_key || '-' || tier AS sc_key, {sql_parse_date("date_of_event")} AS ev,
+             NOT coalesce(contains(benefit_name, 'Super Contribution'), false) AS not_sc FROM c)
+SELECT benefit_claimed_id,
+    (CASE WHEN count(*) OVER (PARTITION BY sc_key) = 1 AND contains(benefit_name, 'Super Contribution')
+               AND benefit_category = 'Group GSC'
+          THEN 'SC DoE misaligned with Core/Additional Benefit - ' ELSE '' END)
+    || (CASE WHEN count(*) OVER (PARTITION BY case_number, amount0) > 1
+             THEN 'Multiple BCs with the same Benefit Amount in the same Case - ' ELSE '' END)
+    || (CASE WHEN bool_or(not_sc AND amount0 = 1) OVER (PARTITION BY case_number, ev)
+              AND bool_or(not_sc AND amount0 <> 1) OVER (PARTITION BY case_number, ev)
+             THEN '<Additional Benefit, Core Benefit> pair with $1 Sum Insured - ' ELSE '' END)
+      AS sc_additional_exceptions
+FROM k
+"""
+
+CASE_EXCEPTION_SETS_SQL = f"""
+WITH o AS ({ORPHAN_SIDE_PAYMENTS_SQL}), {_GROUP_SQL}, paid AS ({BENEFIT_MANUAL_PAYMENTS_SQL})
+SELECT 'orphan_' || sheet AS exception, row_no, benefit_claimed_id, gross AS amount FROM o
+UNION ALL
+SELECT 'descoped_with_payment', g.row_no, g.benefit_claimed_id, paid.amount_paid
+FROM g JOIN paid ON g.benefit_claimed_id = paid.benefit_claimed_id
+WHERE paid.amount_paid > 0
+  AND g.closed_reason IN ('Not a Legitimate Benefit', 'Duplicate Claim in the Administration System')
+"""

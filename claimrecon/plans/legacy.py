@@ -723,3 +723,8 @@ SELECT member_number, claim_type, scheme_number, scheme_name, name, gender, date
        CASE WHEN open_flag THEN 'Open' ELSE 'Closed' END AS status, report_run_date
 FROM rt
 """
+
+LEGACY_OPEN_CLOSED_STATUS_SQL = f"""
+WITH {_OVERRIDE_SQL}
+SELECT member_number, claim_type, open_flag, CASE WHEN open_flag THEN 'Open' ELSE 'Closed' END AS status FROM rt
+"""

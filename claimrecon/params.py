@@ -35,6 +35,10 @@ class RunParams:
     keep_rollup_labels_on_merge: bool = False
     # Roll riders up per key with every rider counted once and credited to one parent.
     corrected_rollups: bool = False
+    # Restrict the register to these scheme numbers (empty: every scheme).
+    scheme_scope: tuple[str, ...] = ()
+    # Keep only claims decided within recent_years of case_end, or still undecided.
+    recent_only: bool = False
 
     def for_ledger(self) -> "RunParams":
         """Parameters of the ledger variant: the case job ends at the ledger cut-off."""

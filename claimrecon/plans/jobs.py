@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimrecon.params import RunParams
-from claimrecon.plans import bind, cases, ledger, legacy, quality
+from claimrecon.plans import bind, cases, ledger, legacy, quality, reports
 from claimrecon.session import work_folder
 from claimrecon.sources import sinks
 from claimrecon.sources.tables import Extracts
@@ -59,13 +59,22 @@ def run_case_ledger_job(ext: Extracts, params: RunParams, out: str) -> DataFrame
     return benefits
 
 
-def run_bind_job(spark: SparkSession, ext: Extracts, out: str, keep_labels: bool = False) -> DataFrame:
-    """Bind job: reads the saved legacy and case tables, writes and exports the register."""
+def run_bind_job(spark: SparkSession, ext: Extracts, out: str, params: RunParams) -> DataFrame:
+    """Bind job: reads the saved legacy and case tables, writes and exports the register.
+
+    The register is optionally restricted to ``params.scheme_scope`` and to
+    recent or undecided claims (``params.recent_only``).
+    """
     legacy_claims = spark.read.parquet(f"{out}/legacy_claims")
     benefits = spark.read.parquet(f"{out}/case_benefits")
     run_date = spark.read.parquet(f"{out}/case_run_date")
-    job = bind.BindJob(legacy_claims, ext["crosswalk"], benefits, run_date, keep_labels)
-    register = sinks.write_table(job.register, f"{out}/register", spark)
+    job = bind.BindJob(legacy_claims, ext["crosswalk"], benefits, run_date, params.keep_rollup_labels_on_merge)
+    register = job.register
+    if params.scheme_scope:
+        register = reports.scheme_scoped_register(register, params.scheme_scope)
+    if params.recent_only:
+        register = reports.recent_or_undecided_claims(register, params.case_end, params.recent_years)
+    register = sinks.write_table(register, f"{out}/register", spark)
     sinks.write_csv(register, f"{out}/exports/register_csv")
     return register
 
@@ -109,7 +118,7 @@ def full_run(spark: SparkSession, ext: Extracts, params: RunParams, folder: str
         for stage in pending:
             stage.result()
     if not sinks.is_complete(spark, f"{out}/register"):
-        run_bind_job(spark, ext, out, params.keep_rollup_labels_on_merge)
+        run_bind_job(spark, ext, out, params)
     if not sinks.is_complete(spark, f"{out}/exception_counts"):
         run_quality_job(spark, out)
     return FullRun(

@@ -26,3 +26,16 @@ def test_run_resumes_after_a_stop(spark, sf_tiny, scratch_dir):
     for stage in ("legacy_claims", "case_benefits", "register", "exception_register", "exception_counts"):
         assert sinks.is_complete(spark, f"{stopped}/{stage}")
     assert os.path.isdir(f"{stopped}/exports/exception_counts_tsv")
+
+
+def test_run_options_scope_the_register(spark, sf_tiny, scratch_dir):
+    from dataclasses import replace
+
+    ext = Extracts(spark, sf_tiny)
+    params = replace(DEFAULT, scheme_scope=("S-10000",), recent_only=True)
+    run = jobs.full_run(spark, ext, params, folder=os.path.join(scratch_dir, "scoped"))
+    rows = run.register.collect()
+    assert rows
+    assert {r.scheme_number for r in rows} == {"S-10000"}
+    assert all((r.decision_date is not None and r.decision_date.isoformat() >= "2014-11-13")
+               or r.outcome in ("Under Assessment", "Needs Investigation") for r in rows)

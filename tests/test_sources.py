@@ -138,3 +138,18 @@ def test_csv_export_round_trip(spark, scratch_dir):
     assert "2019-01-05" in text and "B2,,," in text
     back = read_csv_table(spark, path, schema).collect()
     assert sorted(tuple(r) for r in back) == sorted(rows, key=lambda r: r[0])
+
+
+def test_extracts_are_checked_against_their_declared_schema(spark):
+    import pytest
+
+    from claimrecon.sources.tables import SchemaMismatch, conform
+
+    partial = spark.createDataFrame([("BC1", "C1", 1)], "benefit_claimed_id string, case_number string, row_no int")
+    with pytest.raises(SchemaMismatch, match="benefits: missing declared columns"):
+        conform(partial, "benefits")
+    extra = spark.createDataFrame([("k", "DTH,1", None, None, 1)], "extra string, key1 string, key2_bc string, "
+                                                                   "new_bc string, row_no int")
+    typed = conform(extra, "crosswalk")
+    assert typed.columns == ["key1", "key2_bc", "new_bc", "row_no"]
+    assert dict(typed.dtypes)["row_no"] == "bigint"

@@ -163,7 +163,8 @@ def case_payment_totals(
 
 def manual_sheets_conform(payment_extracts: DataFrame) -> DataFrame:
     """The four manual payment sheets as one table: row_no, sheet, id, gross, period."""
-    rows = once_per_row(payment_extracts.where(F.col("source").isin(*MANUAL_SHEETS)))
+    sheets = payment_extracts.where(F.col("source").isin(*MANUAL_SHEETS))
+    rows = once_per_row(sheets.select("row_no", "source", "reference", "gross_amount", "start", "end"))
     return rows.select(
         "row_no",
         F.col("source").alias("sheet"),

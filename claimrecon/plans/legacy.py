@@ -89,13 +89,15 @@ def map_claim_type(df: DataFrame, code_maps: DataFrame, raw_col: str = "claim_ty
 
 def unmapped_claim_types(ext: Extracts) -> DataFrame:
     """Raw claim-type codes the claim-type map does not cover, per source table, with row counts."""
-    opened = once_per_row(ext["open_claims"].where(F.col("report") == "current")).select(
+    current = ext["open_claims"].where(F.col("report") == "current")
+    opened = once_per_row(current.select("row_no", "claim_type")).select(
         F.lit("open_claims").alias("source_table"), F.col("claim_type").alias("code")
     )
-    closed = once_per_row(ext["closed_claims"]).select(
+    closed = once_per_row(ext["closed_claims"].select("row_no", "claim_type")).select(
         F.lit("closed_claims").alias("source_table"), F.col("claim_type").alias("code")
     )
-    paid = once_per_row(ext["payment_extracts"].where(F.col("source") == "legacy")).select(
+    legacy_paid = ext["payment_extracts"].where(F.col("source") == "legacy")
+    paid = once_per_row(legacy_paid.select("row_no", "payment_type")).select(
         F.lit("payment_extracts").alias("source_table"), F.col("payment_type").alias("code")
     )
     raw = opened.unionByName(closed).unionByName(paid)
@@ -108,7 +110,7 @@ def unmapped_claim_types(ext: Extracts) -> DataFrame:
 
 
 def _closed_within_cutoff(closed: DataFrame, code_maps: DataFrame, end: dt.date) -> DataFrame:
-    rows = map_claim_type(once_per_row(closed), code_maps)
+    rows = map_claim_type(once_per_row(closed.drop("product", "pay_from_source")), code_maps)
     rows = rows.withColumns({c: parse_date(c) for c in CLOSED_DATE_COLUMNS})
     return rows.where(F.col("finalised_date") < F.lit(end))
 
@@ -117,7 +119,7 @@ def closed_claims_clean(closed: DataFrame, code_maps: DataFrame, end: dt.date) -
     """Closed claims finalised before ``end``, with every repeated claim key removed entirely."""
     kept = keys_occurring_once(_closed_within_cutoff(closed, code_maps, end), KEY)
     monthly = F.when(F.col("claim_type") == "DII", F.col("insured_amount") / 12).otherwise(F.col("insured_amount"))
-    return kept.withColumn("insured_amount", monthly.cast(SUM_INSURED)).drop("product", "pay_from_source")
+    return kept.withColumn("insured_amount", monthly.cast(SUM_INSURED))
 
 
 def closed_claim_repeated_keys(closed: DataFrame, code_maps: DataFrame, end: dt.date) -> DataFrame:
@@ -136,8 +138,10 @@ def legacy_payment_totals(payment_extracts: DataFrame, code_maps: DataFrame, end
     Totals and period bounds are null when any contributing value is null;
     ``processed_date`` is that of the group's first row.
     """
-    rows = once_per_row(payment_extracts.where(F.col("source") == "legacy"))
-    rows = map_claim_type(rows, code_maps, "payment_type").select(
+    legacy_rows = payment_extracts.where(F.col("source") == "legacy").select(
+        "row_no", "member_number", "payment_type", "gross_amount", "processed_date", "start", "end"
+    )
+    rows = map_claim_type(once_per_row(legacy_rows), code_maps, "payment_type").select(
         "member_number",
         "claim_type",
         "row_no",
@@ -184,7 +188,10 @@ def _history_sum_insured() -> F.Column:
 
 def legacy_sum_insured(open_claims: DataFrame, code_maps: DataFrame) -> DataFrame:
     """Sum insured of each open or historical claim from the amount column its type uses."""
-    rows = once_per_row(open_claims)
+    rows = once_per_row(open_claims.select(
+        "row_no", "report", "claim_type", "monthly_sum_insured", "annual_sum_insured", "death_sum_insured",
+        "tpd_sum_insured", "trauma_sum_insured",
+    ))
     types = claim_type_map(code_maps)
     rows = rows.join(types, rows["claim_type"] == types["_t_code"], "left")
     mapped = F.when(F.col("report") == "current", F.col("_t_value")).otherwise(F.col("claim_type"))
@@ -325,7 +332,7 @@ def legacy_outcome_classify(claims: DataFrame, code_maps: DataFrame, drop_exclud
 
 def feed_status_normalize(feed_claims: DataFrame) -> DataFrame:
     """Each feed row's free-text status as Admit, Decline, Withdraw or null, by its feed's rules."""
-    rows = once_per_row(feed_claims)
+    rows = once_per_row(feed_claims.select("row_no", "feed", "status"))
     status = F.col("status")
     outcome = None
     for feed, rules in FEED_STATUS_RULES.items():
@@ -336,7 +343,10 @@ def feed_status_normalize(feed_claims: DataFrame) -> DataFrame:
 
 def feed_rows(feed_claims: DataFrame, feed: str) -> DataFrame:
     """One feed's rows keyed like legacy claims: integer member number and legacy claim type."""
-    rows = once_per_row(feed_claims.where(F.col("feed") == feed))
+    rows = once_per_row(feed_claims.where(F.col("feed") == feed).select(
+        "row_no", "member_number", "claim_type", "event_date", "notified_date", "decision_date", "amount_paid",
+        "sum_insured", "status",
+    ))
     claim_type = F.col("claim_type")
     if feed == "return":
         stripped = F.regexp_replace(claim_type, RETURN_TYPE_SUFFIXES, "")

@@ -24,7 +24,8 @@ def date_parse_failures(ext: Extracts, tables: Sequence[str] | None = None) -> D
     """
     parts = []
     for table in tables or DATE_TEXT_COLUMNS:
-        rows = once_per_row(ext[table])
+        needed = ["row_no", *DATE_TEXT_COLUMNS[table]] + (["source"] if table == "payment_extracts" else [])
+        rows = once_per_row(ext[table].select(*needed))
         checks = []
         for column in DATE_TEXT_COLUMNS[table]:
             fails = date_parse_fails(column)

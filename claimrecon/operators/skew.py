@@ -1,0 +1,37 @@
+"""Joins that keep a hot key away from a single task.
+
+A many-to-one lookup join (for example, contribution lines to their payment
+header) sends every row of a key to one task.  When one key holds a large
+share of the rows, such as one bulk payment run, that task does most of the
+work.  ``split_hot_key_join`` counts rows per key with a partially aggregated
+``groupBy``, keeps the keys above ``hot_rows`` (there can be at most
+rows / hot_rows of them, which bounds what is broadcast), joins the hot rows to
+a broadcast of only their lookup rows with no shuffle of the big side, and
+joins the remaining rows normally.  Adaptive skew-join splitting covers the
+same case at runtime; this split also applies when the skew stays under its
+partition-size threshold.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def split_hot_key_join(
+    big: DataFrame, lookup: DataFrame, big_key: str, lookup_key: str, how: str = "left", hot_rows: int = 1_000_000
+) -> DataFrame:
+    """``big`` joined to ``lookup`` on ``big_key == lookup_key``, with hot keys joined by broadcast.
+
+    ``lookup`` must hold at most one row per key (a many-to-one join), so the
+    broadcast side has at most as many rows as there are hot keys.
+    """
+    counts = big.groupBy(F.col(big_key).alias("_hot_key")).agg(F.count(F.lit(1)).alias("_n"))
+    hot = counts.where(F.col("_n") >= hot_rows).select("_hot_key")
+    is_hot = big[big_key] == hot["_hot_key"]
+    hot_big = big.join(F.broadcast(hot), is_hot, "left_semi")
+    cold_big = big.join(F.broadcast(hot), is_hot, "left_anti")
+    hot_lookup = lookup.join(F.broadcast(hot), lookup[lookup_key] == hot["_hot_key"], "left_semi")
+    hot_part = hot_big.join(F.broadcast(hot_lookup), hot_big[big_key] == hot_lookup[lookup_key], how)
+    cold_part = cold_big.join(lookup, cold_big[big_key] == lookup[lookup_key], how)
+    return hot_part.unionByName(cold_part)

@@ -44,6 +44,7 @@ from claimrecon.operators.relational import (
     with_group_stats,
     zero_if_null,
 )
+from claimrecon.operators.skew import split_hot_key_join
 from claimrecon.params import (
     EXCLUDED_BENEFIT_STATUSES,
     EXCLUDED_CLOSED_REASONS,
@@ -111,13 +112,15 @@ def case_payment_totals(
     benefits: DataFrame,
     cutover: dt.date,
     end: dt.date,
+    hot_rows: int = 1_000_000,
 ) -> DataFrame:
     """Paid contributions per benefit id within ``[cutover, end]``.
 
     Each contribution line takes missing dates from its payment header, and a
     missing processed date from the header, then the benefit's decision and
     notification dates (first non-null text, then parsed).  Only lines of
-    Processed, Approved or Released payments count.
+    Processed, Approved or Released payments count.  Payments with at least
+    ``hot_rows`` lines are joined to their header by broadcast.
     """
     lines = once_per_row(payment_lines)
     header = payments.select(
@@ -138,9 +141,10 @@ def case_payment_totals(
         F.col("initial_decision").alias("_b_decision"),
         F.col("date_of_notification").alias("_b_notified"),
     )
-    joined = lines.join(header, lines["payment_name"] == header["_h_name"], "left").join(
-        benefit, lines["benefit_claimed_id"] == benefit["_b_id"], "left"
-    )
+    # One bulk payment run can carry a large share of all lines: its lines join
+    # a broadcast of their header instead of landing in one shuffle task.
+    with_header = split_hot_key_join(lines, header, "payment_name", "_h_name", "left", hot_rows)
+    joined = with_header.join(benefit, with_header["benefit_claimed_id"] == benefit["_b_id"], "left")
     dated = joined.select(
         "benefit_claimed_id",
         "amount",

@@ -1,0 +1,42 @@
+"""The hot-key split join returns exactly the plain join (made-up lines with one bulk payment)."""
+
+from __future__ import annotations
+
+import datetime as dt
+from decimal import Decimal
+
+from claimrecon.operators.skew import split_hot_key_join
+from claimrecon.params import DEFAULT
+from claimrecon.plans import cases
+from helpers import extract, rows_of_spark
+
+
+def test_split_join_equals_plain_join(spark):
+    lines = spark.createDataFrame(
+        [(i, "BULK" if i % 3 else f"P{i}", i * 1.0) for i in range(300)] + [(1000, None, 0.0), (1001, "NOHDR", 1.0)],
+        "row_no int, payment_name string, amount double")
+    headers = spark.createDataFrame([("BULK", "Processed")] + [(f"P{i}", "Draft") for i in range(0, 300, 3)],
+                                    "name string, status string")
+    plain = lines.join(headers, lines["payment_name"] == headers["name"], "left")
+    split = split_hot_key_join(lines, headers, "payment_name", "name", "left", hot_rows=50)
+    assert rows_of_spark(split) == rows_of_spark(plain)
+    assert len(rows_of_spark(split)) == 302
+
+
+def test_payment_totals_do_not_depend_on_the_hot_threshold(spark):
+    benefits = extract(spark, "benefits", [
+        {"benefit_claimed_id": f"BC{i}", "case_number": f"C{i}", "business_type": "Group", "row_no": i}
+        for i in range(20)])
+    payments = extract(spark, "payments", [
+        {"payment_name": "PAY-0", "status": "Processed", "processed_date": "01/07/2019", "created_date": "x",
+         "row_no": 1},
+        {"payment_name": "PAY-1", "status": "Released", "processed_date": "02/07/2019", "created_date": "x",
+         "row_no": 2}])
+    lines = extract(spark, "payment_lines", [
+        {"payment_name": "PAY-0" if i % 5 else "PAY-1", "benefit_claimed_id": f"BC{i % 20}",
+         "amount": Decimal("1.00"), "row_no": i} for i in range(200)])
+    results = [rows_of_spark(cases.case_payment_totals(lines, payments, benefits, DEFAULT.cutover,
+                                                       DEFAULT.case_end, hot_rows=h)) for h in (10, 10**9)]
+    assert results[0] == results[1]
+    assert sum(r[1] for r in results[0]) == 200.0
+    assert all(r[4] == dt.date(2019, 7, 2).isoformat() for r in results[0] if r[0] == "BC0")

@@ -662,7 +662,8 @@ class CaseJob:
     def case_totals(self) -> DataFrame:
         p = self.params
         return case_payment_totals(
-            self.ext["payment_lines"], self.ext["payments"], self.ext["benefits"], p.cutover, p.case_end
+            self.ext["payment_lines"], self.ext["payments"], self.ext["benefits"], p.cutover, p.case_end,
+            p.hot_payment_lines,
         )
 
     @cached_property

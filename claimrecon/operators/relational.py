@@ -18,11 +18,6 @@ from pyspark.sql import functions as F
 ORDER_COL = "row_no"
 
 
-def null_safe_condition(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
-    """Equality on each (left, right) column pair where null matches null."""
-    return reduce(lambda a, b: a & b, [left[a].eqNullSafe(right[b]) for a, b in pairs])
-
-
 def once_per_row(df: DataFrame, order_col: str = ORDER_COL) -> DataFrame:
     """Keep one record per ``row_no``; a record delivered twice counts once.
 
@@ -104,11 +99,6 @@ def one_row_constant(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.crossJoin(F.broadcast(one_row))
 
 
-def prefer(*cols: Column | str) -> Column:
-    """First non-null of the arguments: "A over B over ..."."""
-    return F.coalesce(*[F.col(c) if isinstance(c, str) else c for c in cols])
-
-
 def zero_if_null(c: Column | str) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     return F.coalesce(col, F.lit(0))

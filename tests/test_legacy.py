@@ -126,3 +126,13 @@ def test_capitalised_return_status_falls_to_the_decline_words(spark):
     ])
     got = {r.row_no: r.outcome for r in legacy.feed_status_normalize(feeds).collect()}
     assert got == {1: "Decline", 2: "Admit"}
+
+
+def test_union_by_position_takes_the_first_frames_names(spark):
+    from claimrecon.operators.relational import union_by_position
+
+    first = spark.createDataFrame([("a", 1)], "name string, n int")
+    second = spark.createDataFrame([("b", 2)], "label string, count int")
+    out = union_by_position(first, second)
+    assert out.columns == ["name", "n"]
+    assert sorted(tuple(r) for r in out.collect()) == [("a", 1), ("b", 2)]

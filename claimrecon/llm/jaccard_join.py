@@ -91,8 +91,9 @@ def similar_links(sets: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFra
     ``sets`` holds ``node, n, keys`` with unique nodes and sets.  Every key's
     groups are first compared with one pivot, the set that shares most.  Sets
     that link to the pivot are connected and need no comparison with each
-    other.  The others are compared with every set under the key that the
-    triangle inequality of the Jaccard distance does not rule out.
+    other.  The others are compared with every set under the key that neither
+    the number of keys they share with anyone nor the triangle inequality of
+    the Jaccard distance rules out.
     """
     prefixes = stage(
         _prefixes(sets, percent).withColumn("group", F.struct("n", F.xxhash64("prefix"), F.hash("prefix"))), "prefixes"
@@ -103,7 +104,7 @@ def similar_links(sets: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFra
     )
     postings = groups.select("group", "best", F.explode("prefix").alias("key"))
     pivots = postings.groupBy("key").agg((-F.max("best").getField("head")).alias("pivot"))
-    members = prefixes.select("group", "node", "n")
+    members = prefixes.select("group", "node", "n", "n_shared")
     posted = postings.select("group", "key").join(pivots, "key")
 
     near = posted.select("group", "pivot").distinct().join(members, "group").where("node <> pivot")
@@ -111,22 +112,26 @@ def similar_links(sets: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFra
     linked = _linked(F.col("both"), F.col("n_a"), F.col("n_b"), percent)
     links = compared.where(linked).select("a", "b")
 
-    placed = posted.join(members, "group").join(
-        compared.select(
-            F.col("a").alias("node"),
-            F.col("b").alias("pivot"),
-            linked.alias("linked"),
-            (1 - F.col("both") / (F.col("n_a") + F.col("n_b") - F.col("both"))).alias("distance"),
-        ),
-        ["node", "pivot"],
-    )
-    rest = placed.where("not linked").select("key", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("distance").alias("d_a"))
-    others = placed.select("key", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("distance").alias("d_b"), "linked")
+    # Two sets under one key were compared with the same pivot, so pairs are built once for each pivot.
+    placed = compared.select(
+        F.col("a").alias("node"),
+        F.col("b").alias("pivot"),
+        linked.alias("linked"),
+        (1 - F.col("both") / (F.col("n_a") + F.col("n_b") - F.col("both"))).alias("distance"),
+    ).join(members, "node")
+
+    def side(name: str) -> list[Column]:
+        return [F.col(c).alias(f"{short}_{name}") for c, short in (("n", "n"), ("n_shared", "s"), ("distance", "d"))]
+
+    rest = placed.where("not linked").select("pivot", F.col("node").alias("a"), *side("a"))
+    others = placed.select("pivot", F.col("node").alias("b"), *side("b"), "linked")
+    # Keys that no other set has can't be common, which bounds the overlap of a pair.
+    most = F.least("s_a", "s_b")
     reach = (100 - percent) / 100 + 1e-9
     further = (
-        rest.join(others, "key")
+        rest.join(others, "pivot")
         .where((F.col("linked") & (F.col("a") != F.col("b"))) | (F.col("a") < F.col("b")))
-        .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+        .where(_linked(most, F.col("n_a"), F.col("n_b"), percent))
         .where(F.abs(F.col("d_a") - F.col("d_b")) <= reach)
         .select("a", "b")
         .distinct()

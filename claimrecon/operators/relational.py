@@ -69,6 +69,11 @@ def with_group_stats(df: DataFrame, keys: Sequence[str], *aggs: Column) -> DataF
     return join_key_stats(df, key_stats(df, keys, *aggs), keys)
 
 
+def with_lookup_stats(df: DataFrame, source: DataFrame, keys: Sequence[str], *aggs: Column) -> DataFrame:
+    """Attach to ``df`` what ``source`` aggregates to per key."""
+    return join_key_stats(df, key_stats(source, keys, *aggs), keys)
+
+
 def keys_occurring_once(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows whose key (nulls matching) occurs exactly once."""
     singles = key_stats(df, keys, F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 1)

@@ -39,8 +39,6 @@ class RunParams:
     scheme_scope: tuple[str, ...] = ()
     # Keep only claims decided within recent_years of case_end, or still undecided.
     recent_only: bool = False
-    # A payment with at least this many contribution lines joins its header by broadcast.
-    hot_payment_lines: int = 1_000_000
 
     def for_ledger(self) -> "RunParams":
         """Parameters of the ledger variant: the case job ends at the ledger cut-off."""

@@ -131,9 +131,7 @@ def outcome_label_harmonize(merged: DataFrame) -> DataFrame:
 
 def case_register_rows(case: DataFrame) -> DataFrame:
     """Case benefits shaped as register rows (member number null)."""
-    name = F.concat(
-        F.coalesce(F.lower("first_name"), F.lit("NA")), F.lit(","), F.coalesce(F.lower("last_name"), F.lit("NA"))
-    )
+    name = F.lower(F.concat(F.coalesce("first_name", F.lit("NA")), F.lit(","), F.coalesce("last_name", F.lit("NA"))))
     return case.select(
         F.col("scheme").alias("scheme_number"),
         "scheme_name",
@@ -273,7 +271,7 @@ h AS (
   FROM m),
 app AS (
   SELECT scheme, scheme_name, NULL::VARCHAR, benefit_claimed_id, legacy_claim_number,
-    coalesce(lower(first_name), 'NA') || ',' || coalesce(lower(last_name), 'NA'), gender, birth_date, claim_type,
+    lower(coalesce(first_name, 'NA') || ',' || coalesce(last_name, 'NA')), gender, birth_date, claim_type,
     date_of_event, date_of_notification, date_reported, initial_decision, waiting_period, waiting_units,
     benefit_amount_total::DECIMAL(22,6), outcome, closed_reason, benefit_closure_date, cause, benefit_period,
     end_of_benefit_period, date_joined_fund, amount_paid_total::DECIMAL(18,2), first_payment_date,

@@ -42,9 +42,9 @@ from claimrecon.operators.relational import (
     pick_per_key,
     strict_sum,
     with_group_stats,
+    with_lookup_stats,
     zero_if_null,
 )
-from claimrecon.operators.skew import split_hot_key_join
 from claimrecon.params import (
     EXCLUDED_BENEFIT_STATUSES,
     EXCLUDED_CLOSED_REASONS,
@@ -112,15 +112,13 @@ def case_payment_totals(
     benefits: DataFrame,
     cutover: dt.date,
     end: dt.date,
-    hot_rows: int = 1_000_000,
 ) -> DataFrame:
     """Paid contributions per benefit id within ``[cutover, end]``.
 
     Each contribution line takes missing dates from its payment header, and a
     missing processed date from the header, then the benefit's decision and
     notification dates (first non-null text, then parsed).  Only lines of
-    Processed, Approved or Released payments count.  Payments with at least
-    ``hot_rows`` lines are joined to their header by broadcast.
+    Processed, Approved or Released payments count.
     """
     lines = once_per_row(payment_lines)
     header = payments.select(
@@ -141,9 +139,8 @@ def case_payment_totals(
         F.col("initial_decision").alias("_b_decision"),
         F.col("date_of_notification").alias("_b_notified"),
     )
-    # One bulk payment run can carry a large share of all lines: its lines join
-    # a broadcast of their header instead of landing in one shuffle task.
-    with_header = split_hot_key_join(lines, header, "payment_name", "_h_name", "left", hot_rows)
+    # One bulk payment run can carry a large share of all lines; adaptive execution splits its partition.
+    with_header = lines.join(header, lines["payment_name"] == header["_h_name"], "left")
     joined = with_header.join(benefit, with_header["benefit_claimed_id"] == benefit["_b_id"], "left")
     dated = joined.select(
         "benefit_claimed_id",
@@ -333,21 +330,20 @@ def benefit_outcome(rolled_back: DataFrame) -> DataFrame:
 
 
 def possible_duplicate_claims(benefits: DataFrame) -> DataFrame:
-    """Flag benefits sharing (policy, claim type) and list every case number of the group.
+    """Flag benefits sharing (policy, claim type); null policies form one group per claim type."""
+    out = with_group_stats(benefits, ["policy", "claim_type"], F.count(F.lit(1)).alias("_n"))
+    return out.withColumn("possible_duplicate", F.col("_n") > 1).drop("_n")
+
 
-    The case list is joined with ',' in ``row_no`` order; null policies form one
-    group per claim type.  The list is built once per group by an aggregate and
-    joined back, so a large group is never buffered as a window.
+def with_duplicate_cases(rows: DataFrame, benefits: DataFrame) -> DataFrame:
+    """Add ``dup_cases`` to ``rows``: the case numbers of all ``benefits`` of its (policy, claim type).
+
+    They are joined with ',' in ``row_no`` order.  The text grows with its
+    group, so only tables that publish the list call this.
     """
     ordered = F.array_sort(F.collect_list(F.struct("row_no", "case_number")))
-    stats = key_stats(
-        benefits,
-        ["policy", "claim_type"],
-        F.count(F.lit(1)).alias("_n"),
-        F.array_join(F.transform(ordered, lambda x: x["case_number"]), ",").alias("dup_cases"),
-    )
-    out = join_key_stats(benefits, stats, ["policy", "claim_type"])
-    return out.withColumn("possible_duplicate", F.col("_n") > 1).drop("_n")
+    cases = F.array_join(F.transform(ordered, lambda x: x["case_number"]), ",").alias("dup_cases")
+    return with_lookup_stats(rows, benefits, ["policy", "claim_type"], cases)
 
 
 def scheme_name_lookup(code_maps: DataFrame) -> DataFrame:
@@ -638,7 +634,7 @@ CASE_BENEFIT_COLUMNS = (
 class CaseJob:
     """The case job's intermediate tables for one set of extracts and parameters.
 
-    Steps are built on first use.  The enriched, pre-checked and scoped
+    Steps are built on first use.  The enriched and scoped
     benefits are checkpointed because several later steps read each of them.
     """
 
@@ -662,8 +658,7 @@ class CaseJob:
     def case_totals(self) -> DataFrame:
         p = self.params
         return case_payment_totals(
-            self.ext["payment_lines"], self.ext["payments"], self.ext["benefits"], p.cutover, p.case_end,
-            p.hot_payment_lines,
+            self.ext["payment_lines"], self.ext["payments"], self.ext["benefits"], p.cutover, p.case_end
         )
 
     @cached_property
@@ -700,7 +695,7 @@ class CaseJob:
 
     @cached_property
     def flagged(self) -> DataFrame:
-        return possible_duplicate_claims(self.with_outcome)
+        return possible_duplicate_claims(self.prechecked)
 
     @cached_property
     def schemes(self) -> DataFrame:
@@ -716,13 +711,14 @@ class CaseJob:
 
     @cached_property
     def prechecked(self) -> DataFrame:
-        return checkpoint(benefit_rollup_prechecks(self.enriched))
+        """Labels belong to the benefit, so they come before claimant records double its rows."""
+        return benefit_rollup_prechecks(self.with_outcome)
 
     @cached_property
     def sc_rolled(self) -> DataFrame:
         if self.params.corrected_rollups:
-            return super_contribution_rollup_corrected(self.prechecked)
-        return super_contribution_rollup(self.prechecked)
+            return super_contribution_rollup_corrected(self.enriched)
+        return super_contribution_rollup(self.enriched)
 
     @cached_property
     def rolled_up(self) -> DataFrame:
@@ -757,7 +753,11 @@ class CaseJob:
 
     def benefits(self) -> DataFrame:
         """The scoped benefit table in its published column order."""
-        return self.scoped.select(*CASE_BENEFIT_COLUMNS)
+        return with_duplicate_cases(self.scoped, self.with_outcome).select(*CASE_BENEFIT_COLUMNS)
+
+    def register_benefits(self) -> DataFrame:
+        """The scoped benefit table without the case lists, which the register doesn't use."""
+        return self.scoped.select(*[c for c in CASE_BENEFIT_COLUMNS if c != "dup_cases"])
 
 
 # --------------------------------------------------------------------------- reference SQL
@@ -970,16 +970,8 @@ oc AS (
   FROM o),
 sn AS ({SCHEME_NAME_LOOKUP_SQL}),
 dg AS ({LATEST_CASE_DIAGNOSIS_SQL}),
-e AS (
-  SELECT oc.*, lower(p.first_name) AS first_name, p.middle_name, lower(p.last_name) AS last_name,
-         {sql_parse_date("p.birth_date")} AS birth_date, p.gender, p.scheme, sn.scheme_name,
-         {sql_parse_date("p.date_joined_fund")} AS date_joined_fund, p.legacy_member AS legacy_claim_number,
-         dg.cause
-  FROM oc LEFT JOIN case_parties p ON oc.case_number = p.case_number
-          LEFT JOIN sn ON p.scheme = sn.scheme_number
-          LEFT JOIN dg ON oc.case_number = dg.case_number),
-pre AS (
-  SELECT e.*,
+lab AS (
+  SELECT oc.*,
     (CASE WHEN count(*) OVER (PARTITION BY sc_key) = 1 AND contains(benefit_name, 'Super Contribution')
                AND benefit_category = 'Group GSC'
           THEN 'SC DoE misaligned with Core/Additional Benefit - ' ELSE '' END)
@@ -991,7 +983,16 @@ pre AS (
                     OVER (PARTITION BY case_number, date_of_event)
              THEN '<Additional Benefit, Core Benefit> pair with $1 Sum Insured - ' ELSE '' END)
       AS sc_additional_exceptions
-  FROM e),
+  FROM oc),
+e AS (
+  SELECT lab.*, lower(p.first_name) AS first_name, p.middle_name, lower(p.last_name) AS last_name,
+         {sql_parse_date("p.birth_date")} AS birth_date, p.gender, p.scheme, sn.scheme_name,
+         {sql_parse_date("p.date_joined_fund")} AS date_joined_fund, p.legacy_member AS legacy_claim_number,
+         dg.cause
+  FROM lab LEFT JOIN case_parties p ON lab.case_number = p.case_number
+          LEFT JOIN sn ON p.scheme = sn.scheme_number
+          LEFT JOIN dg ON lab.case_number = dg.case_number),
+pre AS (SELECT * FROM e),
 core AS (SELECT * FROM pre WHERE NOT coalesce(contains(benefit_name, 'Super Contribution'), false)),
 s AS (SELECT sc_key, benefit_amount AS ba, sum_insured AS si, amount_paid AS ap FROM pre
       WHERE starts_with(benefit_name, 'Super Contribution')

@@ -11,6 +11,7 @@ last completed stage.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from claimrecon.params import RunParams
 from claimrecon.plans import bind, cases, ledger, legacy, quality, reports
-from claimrecon.session import work_folder
+from claimrecon.session import run_root, work_folder
 from claimrecon.sources import sinks
 from claimrecon.sources.tables import Extracts
 
@@ -98,15 +99,19 @@ class FullRun:
     counts: DataFrame
 
 
-def run_id(ext: Extracts, params: RunParams) -> str:
-    """Stable id of a run over one input folder with one set of parameters."""
-    return hashlib.sha1(f"{ext.base}|{params}".encode()).hexdigest()[:16]
+def run_id(ext: Extracts, params: RunParams, use_ledger: bool = False) -> str:
+    """Id of a run: the same for the same input files, parameters and payment source.
+
+    Tables swapped in memory have no files to compare, so such a run is always new.
+    """
+    inputs = [uuid.uuid4().hex] if ext.swapped else sinks.file_stamps(ext.spark, ext.base)
+    return hashlib.sha1("\n".join([*inputs, str(params), str(use_ledger)]).encode()).hexdigest()[:16]
 
 
 def full_run(spark: SparkSession, ext: Extracts, params: RunParams, folder: str | None = None,
              use_ledger: bool = False) -> FullRun:
     """Raw extracts to register, exception register and counts, resuming completed stages."""
-    out = folder or f"{work_folder(spark)}/reconciliation/{run_id(ext, params)}"
+    out = folder or f"{run_root(spark)}/reconciliation/{run_id(ext, params, use_ledger)}"
     # The legacy and case stages are independent; run them as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=2) as pool:
         pending = []
@@ -131,7 +136,7 @@ def full_run(spark: SparkSession, ext: Extracts, params: RunParams, folder: str
 
 def export_register_csv(spark: SparkSession, register: DataFrame, folder: str | None = None) -> DataFrame:
     """Export the register and the exception register as CSV; returns the register export read back."""
-    out = folder or f"{work_folder(spark)}/exports/{hashlib.sha1(str(register.schema).encode()).hexdigest()[:8]}"
+    out = folder or f"{work_folder(spark)}/exports/{uuid.uuid4().hex}"
     sinks.write_csv(register, f"{out}/register_csv")
     sinks.write_csv(quality.exception_register(register), f"{out}/exception_register_csv")
     return spark.read.option("escape", '"').csv(f"{out}/register_csv", header=True)

@@ -208,6 +208,7 @@ def open_claims_clean(open_claims: DataFrame, code_maps: DataFrame, params: RunP
     )
     rows = map_claim_type(rows.where(~placeholder), code_maps)
     rows = rows.withColumns({c: parse_date(c) for c in OPEN_DATE_COLUMNS})
+    rows = rows.withColumns({c: F.lower(c) for c in ("first_name", "last_name")})
     rows = rows.withColumns({"sum_insured": _current_sum_insured(), "open_flag": F.lit(True)})
     last_run_day = params.legacy_end + dt.timedelta(days=1)
     rows = rows.where(F.col("report_run_date").between(F.lit(params.period_start), F.lit(last_run_day)))
@@ -299,8 +300,8 @@ def history_backfill(merged: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def _blank_as_na(c: F.Column) -> F.Column:
-    return F.when(c.isNull() | (c == ""), F.lit("NA")).otherwise(c)
+def _null_as_blank(c: F.Column) -> F.Column:
+    return F.coalesce(c, F.lit(""))
 
 
 def legacy_outcome_classify(claims: DataFrame, code_maps: DataFrame, drop_excluded: bool = False) -> DataFrame:
@@ -313,14 +314,14 @@ def legacy_outcome_classify(claims: DataFrame, code_maps: DataFrame, drop_exclud
     kept = claims.where(~never_null(F.col("reason_for_closure") == "Set up in error"))
     outcomes = code_maps.where(F.col("map") == "outcome").select(
         F.col("code").alias("_o_type"),
-        _blank_as_na(F.col("decision")).alias("_o_decision"),
-        _blank_as_na(F.col("closure_reason")).alias("_o_reason"),
+        _null_as_blank(F.col("decision")).alias("_o_decision"),
+        _null_as_blank(F.col("closure_reason")).alias("_o_reason"),
         F.col("value").alias("outcome"),
     )
     cond = (
         (kept["claim_type"] == outcomes["_o_type"])
-        & (_blank_as_na(kept["decision"]) == outcomes["_o_decision"])
-        & (_blank_as_na(kept["reason_for_closure"]) == outcomes["_o_reason"])
+        & (_null_as_blank(kept["decision"]) == outcomes["_o_decision"])
+        & (_null_as_blank(kept["reason_for_closure"]) == outcomes["_o_reason"])
     )
     out = kept.join(outcomes, cond, "inner").drop("_o_type", "_o_decision", "_o_reason")
     out = out.where(F.col("outcome").isNotNull())
@@ -564,7 +565,8 @@ _OPEN_COLS = """member_number, claim_type, scheme_number, scheme_name, first_nam
 OPEN_CLAIMS_CLEAN_SQL = f"""
 WITH o AS (SELECT DISTINCT ON (row_no) * FROM open_claims WHERE report = 'current'),
 m AS (SELECT code, value FROM code_maps WHERE map = 'claim_type'),
-t AS (SELECT o.* REPLACE (m.value AS claim_type) FROM o LEFT JOIN m ON o.claim_type = m.code
+t AS (SELECT o.* REPLACE (m.value AS claim_type, lower(o.first_name) AS first_name, lower(o.last_name) AS last_name)
+      FROM o LEFT JOIN m ON o.claim_type = m.code
       WHERE coalesce(lower(o.first_name) NOT IN ('not', 'use', 'bulk member 1', 'bulk', 'member', 'do not',
                                                  'do not use', 'not use'), true)
         AND coalesce(lower(o.last_name) NOT IN ('not', 'use', 'bulk member 1', 'bulk', 'member', 'do not',

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimrecon.functions.dates import date_parse_fails, sql_parse_date, sql_parse_serial_date
-from claimrecon.operators.relational import once_per_row
 from claimrecon.params import MANUAL_SHEETS
 from claimrecon.sources.schemas import DATE_TEXT_COLUMNS
 from claimrecon.sources.tables import Extracts
@@ -20,12 +19,13 @@ def date_parse_failures(ext: Extracts, tables: Sequence[str] | None = None) -> D
 
     One pass per table: the failing (column, value) pairs of a row are
     collected into an array and exploded, so no table is scanned per column.
+    Only failures are shuffled, to count rows delivered twice once.
     Manual payment sheets may hold serial day numbers in ``start`` and ``end``.
     """
     parts = []
     for table in tables or DATE_TEXT_COLUMNS:
         needed = ["row_no", *DATE_TEXT_COLUMNS[table]] + (["source"] if table == "payment_extracts" else [])
-        rows = once_per_row(ext[table].select(*needed))
+        rows = ext[table].select(*needed)
         checks = []
         for column in DATE_TEXT_COLUMNS[table]:
             fails = date_parse_fails(column)
@@ -40,7 +40,7 @@ def date_parse_failures(ext: Extracts, tables: Sequence[str] | None = None) -> D
                 F.col("_f.column_name").alias("column_name"),
                 "row_no",
                 F.col("_f.value").alias("value"),
-            )
+            ).distinct()
         )
     out = parts[0]
     for p in parts[1:]:
@@ -55,9 +55,9 @@ def scheme_scoped_register(register: DataFrame, schemes: Sequence[str]) -> DataF
 
 def recent_or_undecided_claims(register: DataFrame, period_end: dt.date, years: int = 5) -> DataFrame:
     """Register claims decided within ``years`` of ``period_end``, or still undecided."""
-    since = dt.date(period_end.year - years, period_end.month, period_end.day)
+    since = F.add_months(F.lit(period_end), -12 * years)
     return register.where(
-        (F.col("decision_date") >= F.lit(since)) | F.col("outcome").isin("Under Assessment", "Needs Investigation")
+        (F.col("decision_date") >= since) | F.col("outcome").isin("Under Assessment", "Needs Investigation")
     )
 
 

@@ -8,6 +8,7 @@ published columns of one step.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from claimrecon.params import DEFAULT
 from claimrecon.plans import bind, cases, jobs, ledger, legacy, quality, reports
+from claimrecon.session import work_folder
+from claimrecon.sources import sinks
 from claimrecon.sources.tables import Extracts
 
 P = DEFAULT
@@ -36,14 +39,14 @@ def _legacy(spark: SparkSession, base: str) -> legacy.LegacyJob:
     return legacy.LegacyJob(_ext(spark, base), P)
 
 
-def _bind(spark: SparkSession, base: str) -> bind.BindJob:
+def _bind(spark: SparkSession, base: str, use_ledger: bool = False) -> bind.BindJob:
     ext = _ext(spark, base)
-    case = cases.CaseJob(ext, P)
+    case = ledger.CaseLedgerJob(ext, P) if use_ledger else cases.CaseJob(ext, P)
     # The legacy and case chains share no step: build them as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=2) as pool:
         legacy_claims = pool.submit(lambda: legacy.LegacyJob(ext, P).legacy_claims())
-        benefits = pool.submit(case.benefits)
-        return bind.BindJob(legacy_claims.result(), ext["crosswalk"], benefits.result(), case.run_date)
+        benefits = pool.submit(case.register_benefits)
+        return bind.BindJob(legacy_claims.result(), ext["crosswalk"], benefits.result(), cases.report_run_date(ext["benefits"]))
 
 
 def _register(spark: SparkSession, base: str) -> DataFrame:
@@ -125,7 +128,8 @@ def benefit_outcome(spark: SparkSession, base: str) -> DataFrame:
 
 def possible_duplicate_claims(spark: SparkSession, base: str) -> DataFrame:
     """Benefits sharing a policy and claim type, with the group's case numbers."""
-    return _case(spark, base).flagged.select(
+    job = _case(spark, base)
+    return cases.with_duplicate_cases(job.flagged, job.with_outcome).select(
         "benefit_claimed_id", "policy", "claim_type", "possible_duplicate", "dup_cases"
     )
 
@@ -464,6 +468,17 @@ def scheme_name_lookup(spark: SparkSession, base: str) -> DataFrame:
     return cases.scheme_name_lookup(_ext(spark, base)["code_maps"])
 
 
+def ledger_register_build(spark: SparkSession, base: str) -> DataFrame:
+    """The claim register with paid totals from the ledger and member data over case data.
+
+    Saved as a typed table and exported as CSV in a folder of its own.
+    """
+    folder = f"{work_folder(spark)}/ledger-register/{uuid.uuid4().hex}"
+    register = sinks.write_table(_bind(spark, base, use_ledger=True).register, f"{folder}/register", spark)
+    sinks.write_csv(register, f"{folder}/register_csv")
+    return register
+
+
 def unlinked_payment_lines(spark: SparkSession, base: str) -> DataFrame:
     """Case-system payment lines that reach no Group benefit."""
     ext = _ext(spark, base)
@@ -475,5 +490,5 @@ def legacy_case_outcome_conflicts(spark: SparkSession, base: str) -> DataFrame:
     ext = _ext(spark, base)
     case = cases.CaseJob(ext, P)
     return bind.outcome_conflicts(
-        legacy.LegacyJob(ext, P).legacy_claims(), bind.crosswalk_clean(ext["crosswalk"]), case.benefits()
+        legacy.LegacyJob(ext, P).legacy_claims(), bind.crosswalk_clean(ext["crosswalk"]), case.register_benefits()
     )

@@ -54,6 +54,16 @@ def work_folder(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def run_root(spark: SparkSession) -> str:
+    """Where runs keep what a later session resumes from.
+
+    Spark's own checkpoint folder is new in every session, so this is the
+    configured shared folder itself, where there is one.
+    """
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return configured.rstrip("/") if configured else work_folder(spark)
+
+
 def checkpoint(df):
     """Materialise ``df`` in the session's shared checkpoint folder and continue from the copy.
 

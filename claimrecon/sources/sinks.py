@@ -42,6 +42,18 @@ def write_exception_sets(sets: DataFrame, path: str, column: str = "exception")
     sets.write.mode("overwrite").partitionBy(column).parquet(path)
 
 
+def file_stamps(spark: SparkSession, folder: str) -> list[str]:
+    """Path, size and time of every file under ``folder``, in order."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    stamps = []
+    while files.hasNext():
+        f = files.next()
+        stamps.append(f"{f.getPath()}|{f.getLen()}|{f.getModificationTime()}")
+    return sorted(stamps)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a table at ``path`` was written completely (its ``_SUCCESS`` marker exists)."""
     jvm = spark.sparkContext._jvm

@@ -53,6 +53,7 @@ class Extracts:
         self.spark = spark
         self.base = base
         self._cache: dict[str, DataFrame] = dict(overrides or {})
+        self.swapped = bool(overrides)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:

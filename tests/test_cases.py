@@ -193,3 +193,23 @@ def test_corrected_rollups_count_every_rider_once(spark):
     assert got == {"BC0000000001": Decimal("653.00")}
     unmatched = [r.benefit_claimed_id for r in cases.unmatched_super_contributions(base).collect()]
     assert unmatched == ["BC0000000007"]
+
+
+def test_labels_ignore_a_second_claimant_record(spark):
+    """One benefit of a case with two claimant records is no twin of itself."""
+    pre, _ = rolled(spark, [benefit(1, "Income Protection", 1000)])
+    case = pre.first().case_number
+    parties = extract(spark, "case_parties", [
+        {"case_number": case, "first_name": name, "row_no": i} for i, name in enumerate(("Ann", "Anne"))])
+    schemes = cases.scheme_name_lookup(extract(spark, "code_maps", []))
+    causes = cases.latest_case_diagnosis(extract(spark, "diagnoses", []))
+    enriched = cases.benefit_enrich(pre, parties, schemes, causes)
+    assert [r.sc_additional_exceptions for r in enriched.collect()] == ["", ""]
+
+
+def test_duplicate_case_lists_follow_row_order(spark):
+    rows = spark.createDataFrame(
+        [(2, "C2", "P1", "TPD"), (1, "C1", "P1", "TPD"), (3, "C3", "P2", "TPD")],
+        "row_no long, case_number string, policy string, claim_type string")
+    found = cases.with_duplicate_cases(cases.possible_duplicate_claims(rows), rows).orderBy("row_no").collect()
+    assert [(r.possible_duplicate, r.dup_cases) for r in found] == [(True, "C1,C2"), (True, "C1,C2"), (False, "C3")]

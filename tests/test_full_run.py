@@ -39,3 +39,18 @@ def test_run_options_scope_the_register(spark, sf_tiny, scratch_dir):
     assert {r.scheme_number for r in rows} == {"S-10000"}
     assert all((r.decision_date is not None and r.decision_date.isoformat() >= "2014-11-13")
                or r.outcome in ("Under Assessment", "Needs Investigation") for r in rows)
+
+
+def test_changed_inputs_and_the_payment_source_make_a_new_run(spark, sf_tiny):
+    ext = Extracts(spark, sf_tiny)
+    first = jobs.run_id(ext, DEFAULT)
+    assert first == jobs.run_id(Extracts(spark, sf_tiny), DEFAULT)
+    assert first != jobs.run_id(ext, DEFAULT, use_ledger=True)
+    swapped = ext.replace("crosswalk", ext["crosswalk"].limit(0))
+    assert jobs.run_id(swapped, DEFAULT) != jobs.run_id(swapped, DEFAULT)
+
+
+def test_runs_are_kept_where_a_later_session_finds_them(spark):
+    from claimrecon.session import run_root
+
+    assert run_root(spark) == spark.sparkContext.getConf().get("spark.checkpoint.dir").rstrip("/")

@@ -98,7 +98,7 @@ def test_legacy_wins_notified_date_and_payments_add(spark):
     assert rows["BC1"].date_notified == D(2019, 1, 5) == rows["BC1"].date_reported
     assert rows["BC1"].outcome == "Under Assessment" and rows["BC1"].member_number == "11"
     assert rows["BC1"].waiting_units == "Days" and rows["BC1"].benefit_amount == Decimal("5.000000")
-    assert rows["BC2"].member_number is None and rows["BC2"].name == "NA,NA"
+    assert rows["BC2"].member_number is None and rows["BC2"].name == "na,na"
     empty = bind.BindJob(legacy_rows.limit(0), crosswalk, case, run_date).register
     assert sorted(r.bcid for r in empty.collect()) == ["BC1", "BC2"]
     assert empty.schema == register.schema

@@ -97,3 +97,13 @@ def test_frequency_report_counts_labels(register):
         expected.update(x for x in text.split(" - ") if x)
     got = {r.exception: r.number_of_cases for r in quality.exception_frequency(exceptions).collect()}
     assert got == dict(expected)
+
+
+def test_period_end_on_a_leap_day(spark):
+    import datetime as dt
+
+    from claimrecon.plans import reports
+
+    register = spark.createDataFrame(
+        [(dt.date(2015, 2, 28), "Admit"), (dt.date(2015, 2, 27), "Admit")], "decision_date date, outcome string")
+    assert reports.recent_or_undecided_claims(register, dt.date(2020, 2, 29)).count() == 1

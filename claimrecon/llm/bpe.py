@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 600_000
 MARKS = (".", ",")
 ROWS_AT_ONCE = 500
 
@@ -154,6 +154,10 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, ROWS_AT_ONCE)
 
 
+def _numbers(ids: pa.ListScalar) -> np.ndarray:
+    return np.zeros(0, np.int32) if ids.values is None else ids.values.to_numpy()
+
+
 def _read(path: str) -> str:
     with open(path, encoding="utf-8") as file:
         return file.read()
@@ -187,7 +191,7 @@ def decode(tokens: DataFrame, tokenizer_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(shared.value)
         for part in _parts(batches):
-            texts = pa.array([tokenizer.decode(ids.as_py() or []) for ids in part.column(1)], pa.string())
+            texts = pa.array([tokenizer.decode(_numbers(ids).tolist()) for ids in part.column(1)], pa.string())
             yield pa.record_batch([part.column(0), part.column(1), texts], names=["doc_id", "ids", "text"])
 
     return tokens.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
@@ -197,7 +201,7 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count each document's tokens; digest them as little-endian 32-bit integers, and the decoded text."""
     names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
     for part in _parts(batches):
-        ids = [np.asarray(i.values, "<u4").tobytes() for i in part.column(1)]
+        ids = [_numbers(i).astype("<u4").tobytes() for i in part.column(1)]
         yield pa.record_batch(
             [
                 part.column(0),

@@ -33,6 +33,7 @@ LEAST_ODDS = 2.0
 LEAST_STEM_ODDS = 5.0
 STEM_LETTERS = (6, 4)
 TOXIC_SCORE = 0.7
+LONG_WORDS = 8
 REMEMBERED_WORDS = 300_000
 
 _WORD = re.compile(r"\w+")
@@ -123,7 +124,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _varied(sample: DataFrame) -> DataFrame:
     """One of all documents with the same smallest long word, so that copies don't pass for evidence."""
     longer = F.filter(F.split(F.lower("text"), r"\W+"), lambda w: F.length(w) > 8)
-    mark = F.coalesce(F.array_min(F.transform(longer, lambda w: F.xxhash64(w))), F.col("doc_id"))
+    smallest = F.array_min(F.transform(longer, lambda w: F.xxhash64(w)))
+    # A few long words say little about a text, so without more it stands for itself.
+    mark = F.when(F.size(F.array_distinct(longer)) >= LONG_WORDS, smallest).otherwise(F.xxhash64("doc_id"))
     return sample.groupBy("toxic", mark.alias("mark")).agg(F.min(F.struct("doc_id", "text")).alias("doc")).select("toxic", "doc.*")
 
 

@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 350_000
 MARKS = (".", ",")
 ROWS_AT_ONCE = 500
 

@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 from claimrecon.llm.components import components
 from claimrecon.llm.recurrence import Entries, recurring, slices_for
 from claimrecon.llm.staging import stage
-from claimrecon.llm.words import WordKeys, sequence_keys
+from claimrecon.llm.words import WORD_KEYS, sequence_keys
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 
-_word_keys = WordKeys()
 
 
 def shingle_keys(text: bytes | None, words: int = SHINGLE_WORDS) -> np.ndarray:
@@ -30,7 +29,7 @@ def shingle_keys(text: bytes | None, words: int = SHINGLE_WORDS) -> np.ndarray:
 
     A text of fewer words is one shingle; a text without words has none.
     """
-    keys = _word_keys.of((text or b"").lower().split())
+    keys = WORD_KEYS.of((text or b"").lower().split())
     return np.unique(sequence_keys(keys, min(words, len(keys)))) if len(keys) else keys
 
 

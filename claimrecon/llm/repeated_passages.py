@@ -19,12 +19,11 @@ from pyspark.sql import functions as F
 
 from claimrecon.llm.recurrence import Entries, recurring, slices_for
 from claimrecon.llm.staging import stage
-from claimrecon.llm.words import WordKeys, sequence_keys
+from claimrecon.llm.words import WORD_KEYS, sequence_keys
 
 WINDOW_WORDS = 20
 WHITE_SPACE = " \t\n\x0b\f\r"
 
-_word_keys = WordKeys()
 _WORD_AND_SPACE = re.compile(rb"[^ \t-\r]+[ \t-\r]*")
 
 
@@ -41,7 +40,7 @@ def _anchors(window: int):
     block = (window + 1) // 2
 
     def entries(text: bytes | None) -> Entries:
-        keys = _word_keys.of((text or b"").split())
+        keys = WORD_KEYS.of((text or b"").split())
         blocks = sequence_keys(keys, block) if len(keys) >= window else keys[:0]
         at = np.arange(len(blocks))
         return Entries(len(keys), at, blocks, at % block == 0)
@@ -55,7 +54,7 @@ def _windows(window: int):
     reach = window - block
 
     def entries(text: bytes, anchored: bytes, _carried: object) -> Entries:
-        keys = _word_keys.of(text.split())
+        keys = WORD_KEYS.of(text.split())
         hits = np.frombuffer(anchored, "<u4").astype(np.int64)
         near = _spans(hits, reach + 1, len(keys) + reach)[reach:]
         starts = np.flatnonzero(near[: len(keys) - window + 1])

@@ -9,7 +9,7 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _FINAL = np.uint64(0xD6E8FEB86659FD93)
 _HALF = np.uint64(32)
@@ -28,6 +28,10 @@ class WordKeys(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+#: One memory for all operators of a Python process.
+WORD_KEYS = WordKeys()
+
+
 def _join(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     mixed = left * _MULTIPLIER + right
     mixed = (mixed ^ (mixed >> _HALF)) * _FINAL

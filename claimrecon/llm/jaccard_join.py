@@ -23,7 +23,6 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 
 
-
 def shingle_keys(text: bytes | None, words: int = SHINGLE_WORDS) -> np.ndarray:
     """The set of word shingles as sorted 64-bit keys; A-Z count as a-z.
 

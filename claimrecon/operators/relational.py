@@ -104,6 +104,15 @@ def one_row_constant(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.crossJoin(F.broadcast(one_row))
 
 
+def spread_nulls(key: str, by: str) -> Column:
+    """Text column ``key`` for a left join, with nulls dealt over all tasks by ``by``.
+
+    A null key matches nothing, yet all of them would be shuffled to one task.
+    Their replacements start with a character that no stored key has.
+    """
+    return F.coalesce(key, F.concat(F.lit("\x00"), F.coalesce(by, F.lit(""))))
+
+
 def zero_if_null(c: Column | str) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     return F.coalesce(col, F.lit(0))

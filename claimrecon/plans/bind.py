@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimrecon.operators.relational import once_per_row, one_row_constant, zero_if_null
-from claimrecon.session import checkpoint
 
 MONEY = "decimal(18,2)"
 BENEFIT_AMOUNT = "decimal(22,6)"
@@ -80,8 +79,9 @@ def legacy_case_merge(
         F.col("member_number").alias("x_member"), F.col("claim_type").alias("x_type"), F.col("bcid")
     )
     cs = case.select(*[F.col(c).alias(f"c_{c}") for c in case.columns])
-    out = lg.join(xw, (lg["l_member_text"] == xw["x_member"]) & (lg["l_claim_type"] == xw["x_type"]), "left")
-    out = out.join(cs, out["bcid"] == cs["c_benefit_claimed_id"], "left")
+    # Benefits join the crosswalk first: most legacy claims have no benefit id, and as nulls they would share one task.
+    linked = xw.join(cs, xw["bcid"] == cs["c_benefit_claimed_id"], "left")
+    out = lg.join(linked, (lg["l_member_text"] == linked["x_member"]) & (lg["l_claim_type"] == linked["x_type"]), "left")
     out = one_row_constant(out, run_date.select(F.col("run_date").alias("report_run_date")))
     notified = F.coalesce("l_date_notified", "c_date_of_notification")
     return out.select(
@@ -220,7 +220,7 @@ class BindJob:
 
     @cached_property
     def register(self) -> DataFrame:
-        return checkpoint(case_only_append(self.harmonized, self.case).select(*REGISTER_COLUMNS))
+        return case_only_append(self.harmonized, self.case).select(*REGISTER_COLUMNS)
 
 
 # --------------------------------------------------------------------------- reference SQL

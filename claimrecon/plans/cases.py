@@ -53,7 +53,7 @@ from claimrecon.params import (
     PENDING_STATUSES,
     RunParams,
 )
-from claimrecon.session import checkpoint
+from claimrecon.session import stage_table
 from claimrecon.sources.tables import Extracts
 
 MONEY = "decimal(18,2)"
@@ -635,7 +635,7 @@ class CaseJob:
     """The case job's intermediate tables for one set of extracts and parameters.
 
     Steps are built on first use.  The enriched and scoped
-    benefits are checkpointed because several later steps read each of them.
+    benefits are saved because several later steps read each of them.
     """
 
     def __init__(self, ext: Extracts, params: RunParams):
@@ -707,7 +707,7 @@ class CaseJob:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return checkpoint(benefit_enrich(self.flagged, self.ext["case_parties"], self.schemes, self.causes))
+        return stage_table(benefit_enrich(self.flagged, self.ext["case_parties"], self.schemes, self.causes))
 
     @cached_property
     def prechecked(self) -> DataFrame:
@@ -733,7 +733,7 @@ class CaseJob:
     @cached_property
     def scoped(self) -> DataFrame:
         run_date = self.run_date.withColumnRenamed("run_date", "report_run_date")
-        return checkpoint(one_row_constant(benefit_scope(self.rolled_up, self.params.case_end), run_date))
+        return stage_table(one_row_constant(benefit_scope(self.rolled_up, self.params.case_end), run_date))
 
     def exception_sets(self) -> DataFrame:
         """Orphan manual payments per sheet and descoped paid benefits, tagged by set name."""

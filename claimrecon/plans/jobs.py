@@ -60,6 +60,20 @@ def run_case_ledger_job(ext: Extracts, params: RunParams, out: str) -> DataFrame
     return benefits
 
 
+def save_register_inputs(ext: Extracts, params: RunParams, out: str, use_ledger: bool = False) -> None:
+    """Save the tables that the bind job reads, without the exports of the legacy and case jobs."""
+    case = ledger.CaseLedgerJob(ext, params) if use_ledger else cases.CaseJob(ext, params)
+    sinks.write_table(cases.report_run_date(ext["benefits"]), f"{out}/case_run_date")
+    # The legacy and case chains share no step: build them as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        pending = [
+            pool.submit(lambda: sinks.write_table(legacy.LegacyJob(ext, params).legacy_claims(), f"{out}/legacy_claims")),
+            pool.submit(lambda: sinks.write_table(case.register_benefits(), f"{out}/case_benefits")),
+        ]
+        for table in pending:
+            table.result()
+
+
 def run_bind_job(spark: SparkSession, ext: Extracts, out: str, params: RunParams) -> DataFrame:
     """Bind job: reads the saved legacy and case tables, writes and exports the register.
 
@@ -99,6 +113,11 @@ class FullRun:
     counts: DataFrame
 
 
+def new_folder(spark: SparkSession, job: str) -> str:
+    """A new folder for the results of ``job``, so that a rerun leaves tables alone that someone still reads."""
+    return f"{work_folder(spark)}/{job}/{uuid.uuid4().hex}"
+
+
 def run_id(ext: Extracts, params: RunParams, use_ledger: bool = False) -> str:
     """Id of a run: the same for the same input files, parameters and payment source.
 

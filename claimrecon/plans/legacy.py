@@ -32,7 +32,7 @@ from claimrecon.operators.relational import (
     strict_sum,
 )
 from claimrecon.params import PLACEHOLDER_NAMES, RunParams
-from claimrecon.session import checkpoint
+from claimrecon.session import stage_table
 from claimrecon.sources.tables import Extracts
 
 KEY = ["member_number", "claim_type"]
@@ -399,7 +399,7 @@ def legacy_open_closed_status(claims: DataFrame) -> DataFrame:
 class LegacyJob:
     """The legacy job's intermediate tables for one set of extracts and parameters.
 
-    Steps are built on first use; the merged claims are checkpointed, which
+    Steps are built on first use; the merged claims are saved, which
     ends the lineage of the four cleaned inputs before the overrides.
     """
 
@@ -429,7 +429,7 @@ class LegacyJob:
 
     @cached_property
     def merged(self) -> DataFrame:
-        return checkpoint(open_closed_merge(self.open_all, self.closed, self.payments))
+        return stage_table(open_closed_merge(self.open_all, self.closed, self.payments))
 
     @cached_property
     def backfilled(self) -> DataFrame:

@@ -1,14 +1,14 @@
 """Named queries over a folder of raw extracts.
 
 Every function takes ``(spark, base)``, where ``base`` holds the extracts as
-``<name>.parquet``, and returns a lazy DataFrame with a fixed set of columns.
-The jobs in ``claimrecon.plans`` do the work; these functions pick the
-published columns of one step.
+``<name>.parquet``, and returns a DataFrame with a fixed set of columns.  The
+jobs in ``claimrecon.plans`` do the work; these functions pick the published
+columns of one step.  Whole jobs and exception sets write their tables and
+exports to a new folder and return what they saved.
 """
 
 from __future__ import annotations
 
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from claimrecon.params import DEFAULT
 from claimrecon.plans import bind, cases, jobs, ledger, legacy, quality, reports
-from claimrecon.session import work_folder
+from claimrecon.session import stage_table
 from claimrecon.sources import sinks
 from claimrecon.sources.tables import Extracts
 
@@ -39,9 +39,9 @@ def _legacy(spark: SparkSession, base: str) -> legacy.LegacyJob:
     return legacy.LegacyJob(_ext(spark, base), P)
 
 
-def _bind(spark: SparkSession, base: str, use_ledger: bool = False) -> bind.BindJob:
+def _bind(spark: SparkSession, base: str) -> bind.BindJob:
     ext = _ext(spark, base)
-    case = ledger.CaseLedgerJob(ext, P) if use_ledger else cases.CaseJob(ext, P)
+    case = cases.CaseJob(ext, P)
     # The legacy and case chains share no step: build them as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=2) as pool:
         legacy_claims = pool.submit(lambda: legacy.LegacyJob(ext, P).legacy_claims())
@@ -50,7 +50,14 @@ def _bind(spark: SparkSession, base: str, use_ledger: bool = False) -> bind.Bind
 
 
 def _register(spark: SparkSession, base: str) -> DataFrame:
-    return _bind(spark, base).register
+    return stage_table(_bind(spark, base).register)
+
+
+def _saved_register(spark: SparkSession, base: str, use_ledger: bool = False) -> tuple[str, DataFrame]:
+    """Run the bind job on newly saved inputs; returns its folder and the saved register."""
+    ext, out = _ext(spark, base), jobs.new_folder(spark, "register")
+    jobs.save_register_inputs(ext, P, out, use_ledger)
+    return out, jobs.run_bind_job(spark, ext, out, P)
 
 
 REGISTER_KEY_COLUMNS = ("scheme_number", "scheme_name", "member_number", "bcid", "claim_type", "date_of_event",
@@ -88,8 +95,8 @@ def manual_sheets_conform(spark: SparkSession, base: str) -> DataFrame:
 
 
 def orphan_side_payments(spark: SparkSession, base: str) -> DataFrame:
-    """Manual payments naming no Group benefit."""
-    return _case(spark, base).orphans
+    """Manual payments naming no Group benefit, saved as one exception set per sheet."""
+    return sinks.write_exception_sets(_case(spark, base).orphans, jobs.new_folder(spark, "orphan-payments"), "sheet")
 
 
 def benefit_manual_payments(spark: SparkSession, base: str) -> DataFrame:
@@ -100,8 +107,9 @@ def benefit_manual_payments(spark: SparkSession, base: str) -> DataFrame:
 
 
 def descoped_paid_benefits(spark: SparkSession, base: str) -> DataFrame:
-    """Paid benefits whose closed reason marks them for exclusion."""
-    return _case(spark, base).descoped.drop("row_no")
+    """Paid benefits whose closed reason marks them for exclusion, saved as an exception set."""
+    found = _case(spark, base).descoped.drop("row_no").withColumn("exception", F.lit("descoped_with_payment"))
+    return sinks.write_exception_sets(found, jobs.new_folder(spark, "descoped-benefits")).drop("exception")
 
 
 def benefit_classify(spark: SparkSession, base: str) -> DataFrame:
@@ -175,13 +183,13 @@ def benefit_scope(spark: SparkSession, base: str) -> DataFrame:
 
 
 def case_exception_sets(spark: SparkSession, base: str) -> DataFrame:
-    """The case job's exception sets, tagged by set name."""
-    return _case(spark, base).exception_sets()
+    """The case job's exception sets, each saved in its own folder and tagged by set name."""
+    return sinks.write_exception_sets(_case(spark, base).exception_sets(), jobs.new_folder(spark, "exception-sets"))
 
 
 def case_benefits_build(spark: SparkSession, base: str) -> DataFrame:
-    """The whole case job's benefit table."""
-    return _case(spark, base).benefits()
+    """The benefit table that the whole case job saves, beside its exception sets, audit and export."""
+    return jobs.run_case_job(_ext(spark, base), P, jobs.new_folder(spark, "case"))
 
 
 # --------------------------------------------------------------------------- ledger variant
@@ -220,8 +228,8 @@ def benefit_membership_enrich(spark: SparkSession, base: str) -> DataFrame:
 
 
 def case_ledger_benefits_build(spark: SparkSession, base: str) -> DataFrame:
-    """The whole ledger variant of the case job."""
-    return _ledger(spark, base).enriched.select(
+    """The benefit table that the ledger variant of the case job saves in the case job's place."""
+    return jobs.run_case_ledger_job(_ext(spark, base), P, jobs.new_folder(spark, "case")).select(
         "benefit_claimed_id", "case_number", "claim_type", "outcome", "benefit_amount_total", "amount_paid_total",
         "first_payment_date", "last_payment_date", "last_processed_date", "date_joined_fund", "birth_date",
         "gender", "occupation_class",
@@ -339,8 +347,8 @@ def legacy_open_closed_status(spark: SparkSession, base: str) -> DataFrame:
 
 
 def legacy_claims_build(spark: SparkSession, base: str) -> DataFrame:
-    """The whole legacy job's claim table."""
-    return _legacy(spark, base).legacy_claims()
+    """The claim table that the whole legacy job saves, beside its cleaned inputs and export."""
+    return jobs.run_legacy_job(_ext(spark, base), P, jobs.new_folder(spark, "legacy"))
 
 
 # --------------------------------------------------------------------------- bind job
@@ -370,8 +378,8 @@ def case_only_append(spark: SparkSession, base: str) -> DataFrame:
 
 
 def claim_register_build(spark: SparkSession, base: str) -> DataFrame:
-    """The 29-column claim register."""
-    return _register(spark, base)
+    """The 29-column claim register, saved as a typed table and exported as CSV."""
+    return _saved_register(spark, base)[1]
 
 
 # --------------------------------------------------------------------------- quality and reports
@@ -396,16 +404,18 @@ def claims_exceptions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def exception_register_build(spark: SparkSession, base: str) -> DataFrame:
-    """The exception register."""
-    return quality.exception_register(_register(spark, base)).select(
+    """The exception register of the saved claim register, exported as CSV."""
+    exceptions, _ = jobs.run_quality_job(spark, _saved_register(spark, base)[0])
+    return exceptions.select(
         "scheme_number", "member_number", "bcid", "claim_type", "date_incurred", "outcome", "benefit_amount",
         "amount_paid", "tender_exceptions", "claims_exceptions", "claims_reviewed_flag",
     )
 
 
 def exception_frequency_report(spark: SparkSession, base: str) -> DataFrame:
-    """Claims-profile label counts, most frequent first."""
-    return quality.exception_frequency(quality.exception_register(_register(spark, base)))
+    """Claims-profile label counts, most frequent first, written as a tab-separated report."""
+    _, counts = jobs.run_quality_job(spark, _saved_register(spark, base)[0])
+    return counts.orderBy(F.desc("number_of_cases"), "exception")
 
 
 def dq_missing_field_rules(spark: SparkSession, base: str) -> DataFrame:
@@ -473,10 +483,7 @@ def ledger_register_build(spark: SparkSession, base: str) -> DataFrame:
 
     Saved as a typed table and exported as CSV in a folder of its own.
     """
-    folder = f"{work_folder(spark)}/ledger-register/{uuid.uuid4().hex}"
-    register = sinks.write_table(_bind(spark, base, use_ledger=True).register, f"{folder}/register", spark)
-    sinks.write_csv(register, f"{folder}/register_csv")
-    return register
+    return _saved_register(spark, base, use_ledger=True)[1]
 
 
 def unlinked_payment_lines(spark: SparkSession, base: str) -> DataFrame:

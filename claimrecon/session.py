@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Adaptive execution re-plans joins from runtime sizes (broadcasting a side
 # only when its measured size is small), coalesces small shuffle partitions
@@ -64,12 +65,15 @@ def run_root(spark: SparkSession) -> str:
     return configured.rstrip("/") if configured else work_folder(spark)
 
 
-def checkpoint(df):
-    """Materialise ``df`` in the session's shared checkpoint folder and continue from the copy.
+def stage_table(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet to the session's shared work folder and continue from the copy.
 
     Used at stage boundaries that later steps read several times: it bounds
-    the plan each later step has to analyse and lets a lost executor's work
-    be recomputed from the copy instead of from the raw extracts.
+    the plan each later step has to analyse, lets a lost executor's work be
+    recomputed from the copy instead of from the raw extracts, and lets later
+    steps read only the columns and rows that they use.
     """
-    work_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{work_folder(spark)}/stages/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -33,13 +33,15 @@ def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
     )
 
 
-def write_exception_sets(sets: DataFrame, path: str, column: str = "exception") -> None:
+def write_exception_sets(sets: DataFrame, path: str, column: str = "exception") -> DataFrame:
     """One folder per non-empty exception set; the previous run's sets are replaced.
 
     Overwriting the whole partitioned table removes sets that are empty this
-    run, so no stale set survives; a set with no rows gets no folder.
+    run, so no stale set survives; a set with no rows gets no folder.  Returns
+    the saved sets.
     """
     sets.write.mode("overwrite").partitionBy(column).parquet(path)
+    return sets.sparkSession.read.schema(sets.schema).parquet(path).select(*sets.columns)
 
 
 def file_stamps(spark: SparkSession, folder: str) -> list[str]:

@@ -7,6 +7,9 @@ import re
 import pytest
 
 from claimrecon import queries as q
+from claimrecon.operators.relational import spread_nulls
+from claimrecon.plans import cases, legacy
+from claimrecon.session import stage_table
 from helpers import rows_of_spark
 
 FORBIDDEN = ("CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "MapInPandas")
@@ -26,6 +29,34 @@ def test_plans_stay_in_the_jvm_without_cartesian_products(spark, sf_tiny, name):
     assert plan.count("BroadcastNestedLoopJoin") <= 1
 
 
+def test_plans_of_saved_stages(spark, sf_tiny, monkeypatch):
+    """A saved stage hides its steps from later plans, so each is looked at before it is saved."""
+    plans = []
+
+    def recorded(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stage_table(df)
+
+    for module in (q, cases, legacy):
+        monkeypatch.setattr(module, "stage_table", recorded)
+    q.scheme_claim_summary(spark, sf_tiny)
+    assert len(plans) == 4
+    assert any("payment_lines.parquet" in plan for plan in plans)
+    for plan in plans:
+        assert not [op for op in FORBIDDEN if op in plan]
+        assert all(spec.strip() for spec in re.findall(r"Window \[.*?\], \[(.*?)\]", plan))
+
+
+def test_null_keys_are_dealt_over_tasks_and_match_nothing(spark):
+    rows = spark.createDataFrame([(f"b{i}", None if i else "k") for i in range(200)], "id string, key string")
+    lookup = spark.createDataFrame([("k", 1), (None, 2), ("", 3)], "name string, value int")
+    keyed = rows.withColumn("spread", spread_nulls("key", "id"))
+    assert keyed.select("spread").distinct().count() == 200
+    joined = keyed.join(lookup, keyed["spread"] == lookup["name"], "left")
+    assert [(r.id, r.value) for r in joined.where("value is not null").collect()] == [("b0", 1)]
+    assert joined.count() == 200
+
+
 def test_results_do_not_depend_on_shuffle_partitions(spark, sf_tiny):
     results = []
     for partitions in ("1", "7"):
@@ -42,7 +73,7 @@ def test_results_do_not_depend_on_shuffle_partitions(spark, sf_tiny):
 
 def test_empty_extract_keeps_the_register_schema(spark, sf_tiny):
     from claimrecon.params import DEFAULT
-    from claimrecon.plans import bind, cases, legacy
+    from claimrecon.plans import bind
     from claimrecon.sources.tables import Extracts, empty_extract
 
     ext = Extracts(spark, sf_tiny)

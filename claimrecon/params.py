@@ -21,6 +21,8 @@ class RunParams:
     cutover: dt.date = dt.date(2019, 6, 8)
     case_end: dt.date = dt.date(2019, 11, 13)
     ledger_end: dt.date = dt.date(2019, 9, 30)
+    # Earlier as-of date of the case job that the movement report compares with case_end.
+    compared_end: dt.date = dt.date(2019, 9, 30)
     # Register claims decided within this many years of case_end are recent.
     recent_years: int = 5
     # Corrections of known quirks of the original report job; off by default so

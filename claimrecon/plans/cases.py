@@ -106,14 +106,14 @@ def group_benefits(benefits: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- payments
 
 
-def case_payment_totals(
+def paid_lines(
     payment_lines: DataFrame,
     payments: DataFrame,
     benefits: DataFrame,
     cutover: dt.date,
     end: dt.date,
 ) -> DataFrame:
-    """Paid contributions per benefit id within ``[cutover, end]``.
+    """Contribution lines that were paid within ``[cutover, end]``, with their dates.
 
     Each contribution line takes missing dates from its payment header, and a
     missing processed date from the header, then the benefit's decision and
@@ -144,17 +144,24 @@ def case_payment_totals(
     joined = with_header.join(benefit, with_header["benefit_claimed_id"] == benefit["_b_id"], "left")
     dated = joined.select(
         "benefit_claimed_id",
+        "payment_name",
         "amount",
         "_h_status",
         parse_date(F.coalesce("start", "_h_from")).alias("start_date"),
         parse_date(F.coalesce("through", "_h_to")).alias("through_date"),
         parse_date(F.coalesce("processed_date", "_h_processed", "_b_decision", "_b_notified")).alias("processed"),
     )
-    kept = dated.where(
+    return dated.where(
         F.col("_h_status").isin(*PAID_HEADER_STATUSES)
         & F.col("processed").between(F.lit(cutover), F.lit(end))
-    )
-    return kept.groupBy("benefit_claimed_id").agg(
+    ).drop("_h_status")
+
+
+def case_payment_totals(
+    payment_lines: DataFrame, payments: DataFrame, benefits: DataFrame, cutover: dt.date, end: dt.date
+) -> DataFrame:
+    """Amount and period of the :func:`paid_lines` of each benefit id."""
+    return paid_lines(payment_lines, payments, benefits, cutover, end).groupBy("benefit_claimed_id").agg(
         strict_sum("amount").cast(MONEY).alias("amount_paid"),
         F.min("start_date").alias("first_payment_date"),
         F.max("through_date").alias("last_payment_date"),
@@ -654,12 +661,17 @@ class CaseJob:
     def group(self) -> DataFrame:
         return group_benefits(self.ext["benefits"])
 
+    def _payment_inputs(self) -> tuple:
+        p = self.params
+        return self.ext["payment_lines"], self.ext["payments"], self.ext["benefits"], p.cutover, p.case_end
+
+    @cached_property
+    def paid_lines(self) -> DataFrame:
+        return paid_lines(*self._payment_inputs())
+
     @cached_property
     def case_totals(self) -> DataFrame:
-        p = self.params
-        return case_payment_totals(
-            self.ext["payment_lines"], self.ext["payments"], self.ext["benefits"], p.cutover, p.case_end
-        )
+        return case_payment_totals(*self._payment_inputs())
 
     @cached_property
     def manual(self) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from claimrecon.params import RunParams
 from claimrecon.plans import bind, cases, ledger, legacy, quality, reports
 from claimrecon.session import run_root, work_folder
-from claimrecon.sources import sinks
+from claimrecon.sources import printed, sinks
 from claimrecon.sources.tables import Extracts
 
 
@@ -105,6 +105,18 @@ def run_quality_job(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame
     return exceptions, counts
 
 
+def load_reports(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
+    """Turn printed reports into one typed extract each, from which a run can start.
+
+    Writes ``<extract>.parquet`` per report under ``out`` and returns the
+    parsed records of all reports, see :func:`printed.report_records`.
+    """
+    records = sinks.write_table(printed.report_records(lines), f"{out}/records", spark)
+    for report, layout in printed.LAYOUTS.items():
+        sinks.write_table(printed.report_extract(records, report), f"{out}/{layout.extract}.parquet")
+    return records
+
+
 @dataclass
 class FullRun:
     folder: str

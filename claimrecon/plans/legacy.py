@@ -132,12 +132,8 @@ def closed_claim_repeated_keys(closed: DataFrame, code_maps: DataFrame, end: dt.
     )
 
 
-def legacy_payment_totals(payment_extracts: DataFrame, code_maps: DataFrame, end: dt.date) -> DataFrame:
-    """Legacy payments processed before ``end``, one row per claim key.
-
-    Totals and period bounds are null when any contributing value is null;
-    ``processed_date`` is that of the group's first row.
-    """
+def legacy_payments(payment_extracts: DataFrame, code_maps: DataFrame, end: dt.date) -> DataFrame:
+    """Legacy payments processed before ``end``, with mapped claim type and parsed dates."""
     legacy_rows = payment_extracts.where(F.col("source") == "legacy").select(
         "row_no", "member_number", "payment_type", "gross_amount", "processed_date", "start", "end"
     )
@@ -150,8 +146,16 @@ def legacy_payment_totals(payment_extracts: DataFrame, code_maps: DataFrame, end
         parse_date("start").alias("start_date"),
         parse_date("end").alias("end_date"),
     )
-    kept = rows.where(F.col("processed") < F.lit(end))
-    return kept.groupBy(*KEY).agg(
+    return rows.where(F.col("processed") < F.lit(end))
+
+
+def legacy_payment_totals(payment_extracts: DataFrame, code_maps: DataFrame, end: dt.date) -> DataFrame:
+    """The :func:`legacy_payments`, one row per claim key.
+
+    Totals and period bounds are null when any contributing value is null;
+    ``processed_date`` is that of the group's first row.
+    """
+    return legacy_payments(payment_extracts, code_maps, end).groupBy(*KEY).agg(
         strict_sum("gross_amount").cast(MONEY).alias("amount_paid"),
         F.min(F.struct("row_no", "processed"))["processed"].alias("processed_date"),
         strict_min("start_date").alias("first_payment_date"),

@@ -70,6 +70,51 @@ def scheme_claim_summary(register: DataFrame) -> DataFrame:
     )
 
 
+def register_double_entries(register: DataFrame) -> DataFrame:
+    """Claims that the register holds twice: as an unlinked legacy claim and as a case benefit.
+
+    The pair shares the claim type, and the benefit names the legacy member.
+    """
+    legacy = register.where(F.col("member_number").isNotNull() & F.col("bcid").isNull()).select(
+        "member_number", "claim_type", F.col("date_of_event").alias("legacy_event_date"), F.col("amount_paid").alias("legacy_paid")
+    )
+    case = register.where(F.col("member_number").isNull()).select(
+        F.col("legacy_claim_number_cv").alias("member_number"), "claim_type", "bcid",
+        F.col("date_of_event").alias("case_event_date"), F.col("amount_paid").alias("case_paid"),
+    )
+    gap = F.abs(F.datediff("legacy_event_date", "case_event_date"))
+    return legacy.join(case, ["member_number", "claim_type"]).select(
+        "member_number", "claim_type", "bcid", "legacy_event_date", "case_event_date", gap.alias("event_gap_days"),
+        "legacy_paid", "case_paid",
+    )
+
+
+def with_member_particulars(register: DataFrame, particulars: DataFrame) -> DataFrame:
+    """Add each member's state, category and salary as they were on the day of the event.
+
+    The latest record up to that day applies, with its nulls; of records with
+    the same date, the last delivered.
+    """
+    text = F.trim(F.coalesce("member_number", "legacy_claim_number_cv"))
+    member = F.when(text.rlike(r"^[0-9]+$"), text.try_cast("long"))
+    keyed = register.withColumn("_member", member)
+    events = keyed.where(F.col("_member").isNotNull() & F.col("date_of_event").isNotNull()).select(
+        "_member", F.col("date_of_event").alias("_event")
+    ).distinct()
+    record = F.struct("effective_date", "row_no", "state_of_residence", "member_category", "annual_salary")
+    latest = (
+        events.join(particulars, (F.col("_member") == particulars["member_number"]) & (F.col("effective_date") <= F.col("_event")))
+        .groupBy(F.col("_member").alias("_m"), "_event")
+        .agg(F.max(record).alias("_r"))
+    )
+    return keyed.join(latest, (F.col("_member") == F.col("_m")) & (F.col("date_of_event") == F.col("_event")), "left").select(
+        *register.columns,
+        F.col("_r.state_of_residence").alias("state_of_residence"),
+        F.col("_r.member_category").alias("member_category"),
+        F.col("_r.annual_salary").alias("salary_at_date_of_claim"),
+    )
+
+
 # --------------------------------------------------------------------------- reference SQL
 
 

@@ -10,12 +10,13 @@ exports to a new folder and return what they saved.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimrecon.params import DEFAULT
-from claimrecon.plans import bind, cases, jobs, ledger, legacy, quality, reports
+from claimrecon.plans import bind, cases, jobs, ledger, legacy, paid, quality, reports
 from claimrecon.session import stage_table
 from claimrecon.sources import sinks
 from claimrecon.sources.tables import Extracts
@@ -499,3 +500,46 @@ def legacy_case_outcome_conflicts(spark: SparkSession, base: str) -> DataFrame:
     return bind.outcome_conflicts(
         legacy.LegacyJob(ext, P).legacy_claims(), bind.crosswalk_clean(ext["crosswalk"]), case.register_benefits()
     )
+
+
+def report_files_load(spark: SparkSession, base: str) -> DataFrame:
+    """Values of all printed reports by record and column; saves one typed extract per report."""
+    records = jobs.load_reports(spark, _ext(spark, base)["report_lines"], jobs.new_folder(spark, "reports"))
+    return records.select("report", "file", "record_no", F.inline("fields"))
+
+
+def double_paid_periods(spark: SparkSession, base: str) -> DataFrame:
+    """Days of each Group benefit that were paid once, several times or not at all."""
+    job = _case(spark, base)
+    return paid.double_paid_periods(job.paid_lines, job.manual, job.group)
+
+
+def paid_development(spark: SparkSession, base: str) -> DataFrame:
+    """Payments of all sources per claim type, year of the event and years since."""
+    case, old = _case(spark, base), _legacy(spark, base)
+    payments = legacy.legacy_payments(old.ext["payment_extracts"], old.ext["code_maps"], P.legacy_end)
+    return paid.paid_development(
+        case.paid_lines, case.manual, cases.benefit_classify(case.group), payments, old.legacy_claims()
+    )
+
+
+def benefit_movement_report(spark: SparkSession, base: str) -> DataFrame:
+    """Benefits that are new, gone or changed since the earlier report date."""
+    ext = _ext(spark, base)
+    before = cases.CaseJob(ext, replace(P, case_end=P.compared_end))
+    return paid.benefit_movements(before.register_benefits(), cases.CaseJob(ext, P).register_benefits())
+
+
+def register_double_entries(spark: SparkSession, base: str) -> DataFrame:
+    """Claims that the register counts both as a legacy claim and as a case benefit."""
+    return reports.register_double_entries(_register(spark, base))
+
+
+def tender_claims_file(spark: SparkSession, base: str) -> DataFrame:
+    """The register with member data as of the event, and tender exceptions that check it."""
+    register = reports.with_member_particulars(_register(spark, base), _ext(spark, base)["member_particulars"])
+    return quality.label_profiles(register).select(
+        "scheme_number", "scheme_name", "member_number", "bcid", "legacy_claim_number_cv", "claim_type", "date_of_event",
+        "outcome", "benefit_amount", "amount_paid", "state_of_residence", "member_category", "salary_at_date_of_claim",
+        "tender_exceptions",
+    )

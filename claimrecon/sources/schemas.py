@@ -81,6 +81,11 @@ EXTRACT_SCHEMAS: dict[str, T.StructType] = {
         ("policy_number", S), ("date_joined_fund", S), ("occupation_class", S),
         ("date_of_birth", S), ("gender", S), ("row_no", L),
     ),
+    "member_particulars": _schema(
+        ("member_number", L), ("effective_date", D), ("state_of_residence", S), ("member_category", S),
+        ("annual_salary", MONEY), ("row_no", L),
+    ),
+    "report_lines": _schema(("row_no", L), ("report", S), ("file", S), ("line_no", L), ("text", S)),
     "crosswalk": _schema(("key1", S), ("key2_bc", S), ("new_bc", S), ("row_no", L)),
 }
 

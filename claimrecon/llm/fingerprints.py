@@ -1,9 +1,10 @@
-"""Document fingerprints by consistent weighted sampling.
+"""Document fingerprints by min-wise sampling of counted words.
 
-A text is a set of words weighted by how often they occur.  Each sample draws
-gamma-distributed numbers from a hash of every word and keeps the smallest
-outcome.  Two texts agree in a sample with a probability that equals their
-generalised Jaccard similarity: the sum of smaller weights over the sum of larger.
+A text is the set of its words, each numbered by occurrence: ``a b a`` holds
+the first a, the second a and the first b.  Each sample hashes all of them anew
+and keeps the smallest hash.  Two texts agree in a sample with a probability that
+equals their generalised Jaccard similarity: the sum of smaller counts over the
+sum of larger.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLES = 16
+#: The standard error of a likeness is at most half of one over the square root of this, 0.0625.
+SAMPLES = 64
 WHITE_SPACE = " \t\n\x0b\f\r"
 
 
@@ -22,22 +24,6 @@ def _word_runs(text: Column) -> Column:
     return F.regexp_extract_all(ordered, F.lit(r"([^ ]+)(?: \1(?= |$))*+"), F.lit(0))
 
 
-def _uniform(bits: Column, low: int, width: int) -> Column:
-    """``width`` bits of a hash as a number between 0 and 1, both excluded."""
-    part = F.shiftrightunsigned(bits, low).bitwiseAND(F.lit((1 << width) - 1))
-    return (part + F.lit(0.5)) / F.lit(float(1 << width))
-
-
-def _draw(word: Column, log_weight: Column, sample: int) -> Column:
-    """Logarithm of a weighted word's outcome; the smallest of a text wins the sample."""
-    first, second = F.xxhash64(word, F.lit(2 * sample)), F.xxhash64(word, F.lit(2 * sample + 1))
-    rate = -F.log(_uniform(first, 0, 21) * _uniform(first, 21, 21))
-    shift = _uniform(first, 42, 21)
-    cost = -F.log(_uniform(second, 0, 31) * _uniform(second, 31, 31))
-    level = F.floor(log_weight / rate + shift)
-    return F.log(cost) - rate * (level - shift + 1)
-
-
 def fingerprints(texts: DataFrame, samples: int = SAMPLES) -> DataFrame:
     """Replace ``text`` by its ``signature``, an array of ``samples`` numbers.
 
@@ -48,11 +34,13 @@ def fingerprints(texts: DataFrame, samples: int = SAMPLES) -> DataFrame:
     keys = [c for c in texts.columns if c != "text"]
     runs = texts.select(*keys, F.explode_outer(_word_runs(F.col("text"))).alias("run"))
     word = F.substring_index("run", " ", 1)
-    repeats = (F.length("run") + 1) / (F.length(word) + 1)
-    words = runs.select(*keys, F.xxhash64(F.when(F.col("run") != "", word)).alias("word"), F.log(repeats).alias("weight"))
-    drawn = [F.min(_draw(F.col("word"), F.col("weight"), i)).alias(f"s{i}") for i in range(samples)]
-    signature = F.array(*[F.coalesce(F.xxhash64(F.col(f"s{i}")), F.lit(0)) for i in range(samples)])
-    return words.groupBy(*keys).agg(*drawn).select(*keys, signature.alias("signature"))
+    repeats = ((F.length("run") + 1) / (F.length(word) + 1)).cast("int")
+    # A text without words has one row of nulls, which hash like no word.
+    counted = runs.select(*keys, word.alias("word"), F.explode_outer(F.sequence(F.lit(1), repeats)).alias("number"))
+    words = counted.select(*keys, F.xxhash64("word", "number").alias("word"))
+    smallest = [F.min(F.xxhash64("word", F.lit(i))).alias(f"s{i}") for i in range(samples)]
+    signature = F.array(*[f"s{i}" for i in range(samples)])
+    return words.groupBy(*keys).agg(*smallest).select(*keys, signature.alias("signature"))
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,6 +97,23 @@ def test_fingerprints_estimate_the_weighted_similarity(spark):
     assert near == pytest.approx((15 + 10) / (30 + 20 + 1 + 1), abs=0.09)
 
 
+def test_default_fingerprints_are_fine_enough(spark):
+    rng = random.Random(8)
+    pairs = []
+    for n in range(300):
+        # Words of their own make the errors of the pairs independent.
+        a = rng.choices([f"w{n}-{i}" for i in range(60)], k=80)
+        pairs.append((a, a[: rng.randrange(20, 80)] + rng.choices([f"x{n}", f"y{n}"], k=10)))
+    rows = [(2 * i + side, " ".join(words)) for i, pair in enumerate(pairs) for side, words in enumerate(pair)]
+    signed = fingerprints.fingerprints(spark.createDataFrame(rows, "doc_id long, text string"))
+    own, other = (signed.where(f"doc_id % 2 = {n}").select(F.expr("doc_id div 2").alias("pair"), F.col("signature").alias(f"s{n}")) for n in (0, 1))
+    near = {r.pair: r.near for r in own.join(other, "pair").select("pair", fingerprints.likeness(F.col("s0"), F.col("s1")).alias("near")).collect()}
+    counts = [(Counter(a), Counter(b)) for a, b in pairs]
+    errors = [near[i] - (a & b).total() / (a | b).total() for i, (a, b) in enumerate(counts)]
+    assert abs(sum(errors)) / 300 < 0.015
+    assert (sum(e * e for e in errors) / 300) ** 0.5 < 0.07
+
+
 def test_toxic_words_are_learnt_and_found(spark):
     """Made-up insults among neutral words."""
     plain = [f"{'abcdefgh'[i % 8]}{i * 37 % 211}word" for i in range(60)]

@@ -167,8 +167,8 @@ def fit(docs: DataFrame, labels: DataFrame, rows_per_label: int = ROWS_PER_LABEL
     """Learn a model from ``docs`` (``doc_id, text``) and ``labels`` (``doc_id, toxic``: 0 or 1).
 
     At most ``rows_per_label`` documents of each label are used, chosen by a
-    hash of ``doc_id``.  A quarter of them does not shape the weights; its clean
-    texts show how often passages reach a total by chance.  Null labels are
+    hash of ``doc_id``.  A quarter of the clean ones does not shape the weights, but
+    shows how often passages reach a total by chance.  Null labels are
     ignored; without both labels every document scores 0.
     """
     known = labels.where("doc_id is not null and toxic in (0, 1)").select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
@@ -177,7 +177,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows_per_label: int = ROWS_PER_LABEL
         known.where("toxic = 0").orderBy(order, "doc_id").limit(rows_per_label)
     )
     sample = stage(_varied(docs.select("doc_id", "text").join(F.broadcast(chosen.distinct()), "doc_id")), "labelled")
-    apart = F.pmod(F.xxhash64("doc_id", F.lit("chance")), F.lit(4)) == 0
+    apart = (F.col("toxic") == 0) & (F.pmod(F.xxhash64("doc_id", F.lit("chance")), F.lit(4)) == 0)
     counts = sample.where(~apart).select("toxic", "text").mapInArrow(_count, "word string, toxic long, clean long")
     weights, other = _weights_from(stage(counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "counts"))
     model = Model(weights, other, 1.0)
@@ -189,7 +189,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows_per_label: int = ROWS_PER_LABEL
             reached = sum(total >= LEAST_ODDS for _, runs in found for *_, total in runs)
             yield pa.record_batch([pa.array([sum(n for n, _ in found)]), pa.array([reached])], names=["words", "runs"])
 
-    seen = sample.where(apart & (F.col("toxic") == 0)).select("text").mapInArrow(passages, "words long, runs long")
+    seen = sample.where(apart).select("text").mapInArrow(passages, "words long, runs long")
     words, runs = seen.agg(F.coalesce(F.sum("words"), F.lit(0)), F.coalesce(F.sum("runs"), F.lit(0))).first()
     # The number of chance passages above a total falls by a factor e for each unit of log-odds.
     return model._replace(chance=(runs + 1) * math.exp(LEAST_ODDS) / (words + 1))

@@ -126,3 +126,12 @@ def test_toxic_words_are_learnt_and_found(spark):
     assert [(p.start, p.end) for p in found[0].passages] == [(30, 31)]
     nothing = toxicity.fit(table, table.limit(0).select("doc_id", "toxic"))
     assert toxicity.score(table, nothing).agg(F.max("score")).first()[0] == 0
+
+
+def test_every_toxic_document_shapes_the_weights(spark):
+    """Made-up insults, each in as few toxic documents as a word needs to count."""
+    insults = [f"q{i}" for i in range(60)]
+    toxic = [(i, f"so {insults[i // toxicity.LEAST_DOCUMENTS]}", 1) for i in range(60 * toxicity.LEAST_DOCUMENTS)]
+    clean = [(i, f"so n{i % 20}", 0) for i in range(1000, 4000)]
+    table = spark.createDataFrame(toxic + clean, "doc_id long, text string, toxic int")
+    assert set(toxicity.fit(table, table.select("doc_id", "toxic")).weights) == set(insults)

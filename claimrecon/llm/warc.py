@@ -253,16 +253,16 @@ def with_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     """
     known = pages.where("page_id is not null").select(
         "page_id", F.col("url").alias("target_uri"), F.coalesce(F.col("html"), F.lit("")).cast("binary").alias("payload")
-    )
-    digests = known.select("page_id", F.sha2("payload", 256).alias("digest"), F.octet_length("payload").alias("size"))
+    ).withColumn("digest", F.sha2("payload", 256))
+    digests = known.select("page_id", "digest", F.octet_length("payload").alias("size"))
     firsts = digests.where(F.col("size") >= least_bytes).groupBy("digest").agg(F.min("page_id").alias("first"))
-    # Payloads only ever travel by page_id, so a common payload makes no task larger.
-    repeats = digests.join(firsts, "digest").where("first < page_id").select("page_id", "first").distinct()
+    # Payloads only ever travel by page_id and digest, so a common payload makes no task larger.
+    repeats = digests.join(firsts, "digest").where("first < page_id").select("page_id", "digest", "first").distinct()
 
     def name(column: str):
         return F.concat(F.lit("urn:page:"), F.col(column))
 
-    return known.join(repeats, "page_id", "left").select(
+    return known.join(repeats, ["page_id", "digest"], "left").select(
         name("page_id").alias("record_id"), "target_uri", name("first").alias("refers_to"), "payload"
     )
 

@@ -46,6 +46,13 @@ def test_archives_return_what_was_written(spark, scratch_dir):
     assert narrow.agg(F.sum("payload_bytes")).first()[0] == 14
 
 
+def test_pages_that_share_an_id_keep_their_own_payloads(spark):
+    rows = [(1, "u", "one"), (2, "u", "two"), (5, "u", "one"), (5, "u", "two"), (5, "u", "new"), (5, "u", "new")]
+    records = warc.with_revisits(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    found = sorted((r.record_id[-1], bytes(r.payload).decode(), (r.refers_to or "-")[-1]) for r in records)
+    assert found == [("1", "one", "-"), ("2", "two", "-"), ("5", "new", "-"), ("5", "new", "-"), ("5", "one", "1"), ("5", "two", "2")]
+
+
 def test_nested_url_rules(spark):
     rules = spark.createDataFrame(
         [("block", "com", "/"), ("allow", "b.com", "/x"), ("block", "b.com", "/x/y"), ("allow", "c.b.com", "/"), ("block", None, "/")],

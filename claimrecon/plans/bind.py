@@ -119,11 +119,16 @@ def legacy_case_merge(
     )
 
 
+def case_outcome_label(outcome: F.Column) -> F.Column:
+    """A legacy outcome label in case-system wording."""
+    return _recode(outcome, LEGACY_OUTCOME_LABELS)
+
+
 def outcome_label_harmonize(merged: DataFrame) -> DataFrame:
     """Legacy outcome labels in case-system wording; ``Death`` becomes ``Death with TI``."""
     return merged.withColumns(
         {
-            "outcome": _recode(F.col("outcome"), LEGACY_OUTCOME_LABELS),
+            "outcome": case_outcome_label(F.col("outcome")),
             "claim_type": unify_death_type(F.col("claim_type")),
         }
     )
@@ -183,7 +188,7 @@ def outcome_conflicts(legacy: DataFrame, crosswalk: DataFrame, case: DataFrame)
     lg = legacy.select(
         F.col("member_number").cast("string").alias("member_number"),
         "claim_type",
-        _recode(F.col("outcome"), LEGACY_OUTCOME_LABELS).alias("legacy_outcome"),
+        case_outcome_label(F.col("outcome")).alias("legacy_outcome"),
     )
     xw = crosswalk.select(F.col("member_number").alias("_x_member"), F.col("claim_type").alias("_x_type"), "bcid")
     cs = case.select(F.col("benefit_claimed_id").alias("_c_id"), F.col("outcome").alias("case_outcome"))

@@ -414,10 +414,11 @@ def benefit_rollup_prechecks(benefits: DataFrame) -> DataFrame:
     name = F.col("benefit_name")
     not_sc = ~never_null(name.contains(SC_NAME))
     amount = F.col("benefit_amount")
-    out = with_group_stats(benefits, ["sc_key"], F.count(F.lit(1)).alias("_n_sc"))
-    out = with_group_stats(out, ["case_number", "benefit_amount"], F.count(F.lit(1)).alias("_n_amt"))
-    out = with_group_stats(
+    out = with_lookup_stats(benefits, benefits, ["sc_key"], F.count(F.lit(1)).alias("_n_sc"))
+    out = with_lookup_stats(out, benefits, ["case_number", "benefit_amount"], F.count(F.lit(1)).alias("_n_amt"))
+    out = with_lookup_stats(
         out,
+        benefits,
         ["case_number", "date_of_event"],
         F.max(not_sc & (amount == 1)).alias("_has_one"),
         F.max(not_sc & (amount != 1)).alias("_has_other"),
@@ -641,8 +642,8 @@ CASE_BENEFIT_COLUMNS = (
 class CaseJob:
     """The case job's intermediate tables for one set of extracts and parameters.
 
-    Steps are built on first use.  The enriched and scoped
-    benefits are saved because several later steps read each of them.
+    Steps are built on first use.  The benefits with their outcome, enriched and
+    scoped are saved because several later steps read each of them.
     """
 
     def __init__(self, ext: Extracts, params: RunParams):
@@ -705,9 +706,14 @@ class CaseJob:
     def with_outcome(self) -> DataFrame:
         return benefit_outcome(self.rolled_back)
 
+    @cached_property
+    def judged(self) -> DataFrame:
+        """The benefits with their outcome, saved: every fact about groups of benefits comes from this table."""
+        return stage_table(self.with_outcome)
+
     @cached_property
     def flagged(self) -> DataFrame:
-        return possible_duplicate_claims(self.prechecked)
+        return possible_duplicate_claims(self.judged)
 
     @cached_property
     def schemes(self) -> DataFrame:
@@ -719,12 +725,12 @@ class CaseJob:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return stage_table(benefit_enrich(self.flagged, self.ext["case_parties"], self.schemes, self.causes))
+        return stage_table(benefit_enrich(self.prechecked, self.ext["case_parties"], self.schemes, self.causes))
 
     @cached_property
     def prechecked(self) -> DataFrame:
         """Labels belong to the benefit, so they come before claimant records double its rows."""
-        return benefit_rollup_prechecks(self.with_outcome)
+        return benefit_rollup_prechecks(self.flagged)
 
     @cached_property
     def sc_rolled(self) -> DataFrame:
@@ -765,7 +771,7 @@ class CaseJob:
 
     def benefits(self) -> DataFrame:
         """The scoped benefit table in its published column order."""
-        return with_duplicate_cases(self.scoped, self.with_outcome).select(*CASE_BENEFIT_COLUMNS)
+        return with_duplicate_cases(self.scoped, self.judged).select(*CASE_BENEFIT_COLUMNS)
 
     def register_benefits(self) -> DataFrame:
         """The scoped benefit table without the case lists, which the register doesn't use."""

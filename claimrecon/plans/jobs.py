@@ -3,9 +3,9 @@
 Each stage writes a Parquet table (replacing the previous run's) before the
 next stage reads it back, which cuts the lineage between stages.  The
 end-to-end run keeps its stage tables in one run folder under the session's
-shared work folder; a stage whose table is complete (``_SUCCESS`` present) is
-read instead of recomputed, so a run stopped by a lost driver resumes from the
-last completed stage.
+shared work folder; a stage whose last output is complete (``_SUCCESS``
+present) is read instead of recomputed, so a run stopped by a lost driver
+resumes from the last completed stage and no export is left out.
 """
 
 from __future__ import annotations
@@ -13,18 +13,28 @@ from __future__ import annotations
 import hashlib
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimrecon.params import RunParams
-from claimrecon.plans import bind, cases, ledger, legacy, quality, reports
+from claimrecon.plans import bind, cases, increment, ledger, legacy, quality, reports
 from claimrecon.session import run_root, work_folder
 from claimrecon.sources import printed, sinks
 from claimrecon.sources.tables import Extracts
 
 
+# What each stage of the full run writes last.
+LAST_OUTPUTS = {
+    "legacy": "exports/legacy_claims_csv",
+    "case": "exports/case_benefits_csv",
+    "register": "exports/register_csv",
+    "quality": "exports/exception_counts_tsv",
+}
+
+
 def run_legacy_job(ext: Extracts, params: RunParams, out: str) -> DataFrame:
     """Legacy job: saves its cleaned inputs and the legacy claim table, exports it as CSV."""
     spark = ext.spark
@@ -117,6 +127,50 @@ def load_reports(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     return records
 
 
+def load_case_reports(spark: SparkSession, lines: DataFrame, out: str) -> dict[str, DataFrame]:
+    """Write one typed extract per printed report of the case system; returns the tables of the case job."""
+    layouts = printed.CASE_LAYOUTS
+    records = sinks.write_table(printed.report_records(lines, layouts), f"{out}/records", spark)
+    tables = {
+        report: sinks.write_table(printed.report_extract(records, report, layouts), f"{out}/extracts/{report}", spark)
+        for report in layouts
+    }
+    parties = printed.case_parties(tables.pop("claimants"), tables.pop("policies"))
+    return {layouts[report].extract: table for report, table in tables.items()} | {"case_parties": parties}
+
+
+def run_case_reports_job(ext: Extracts, lines: DataFrame, params: RunParams, out: str) -> DataFrame:
+    """Case job from printed reports; manual sheets and lookups come from ``ext``."""
+    tables = load_case_reports(ext.spark, lines, out)
+    sheets = {name: ext[name] for name in ("payment_extracts", "code_maps")}
+    return run_case_job(Extracts(ext.spark, ext.base, sheets | tables), params, out)
+
+
+def save_register(ext: Extracts, params: RunParams, out: str) -> DataFrame:
+    """Save the register with a snapshot of the delivery behind it, from which ``update_register`` goes on."""
+    sinks.write_table(increment.delivery_snapshot(ext), f"{out}/delivery_snapshot")
+    save_register_inputs(ext, params, out)
+    return run_bind_job(ext.spark, ext, out, params)
+
+
+def update_register(saved: str, ext: Extracts, params: RunParams, out: str) -> DataFrame:
+    """Write to ``out`` the register of the delivery ``ext``, reworking the one in ``saved`` where rows changed.
+
+    The new folder can be updated in turn.  Returns the register rows added and removed.
+    """
+    spark = ext.spark
+    snapshot = sinks.write_table(increment.delivery_snapshot(ext), f"{out}/delivery_snapshot", spark)
+    nodes = increment.touched_nodes(spark.read.parquet(f"{saved}/delivery_snapshot"), snapshot)
+    kept, replaced = increment.split_register(spark.read.parquet(f"{saved}/register"), nodes)
+    touched = ext if nodes is None else increment.touched_extracts(ext, nodes)
+    save_register_inputs(touched, params, f"{out}/touched")
+    reworked = run_bind_job(spark, touched, f"{out}/touched", params)
+    update = increment.RegisterUpdate(kept, replaced, reworked)
+    register = sinks.write_table(update.register, f"{out}/register", spark)
+    sinks.write_csv(register, f"{out}/exports/register_csv")
+    return sinks.write_table(update.changes, f"{out}/register_changes", spark)
+
+
 @dataclass
 class FullRun:
     folder: str
@@ -125,9 +179,14 @@ class FullRun:
     counts: DataFrame
 
 
-def new_folder(spark: SparkSession, job: str) -> str:
-    """A new folder for the results of ``job``, so that a rerun leaves tables alone that someone still reads."""
-    return f"{work_folder(spark)}/{job}/{uuid.uuid4().hex}"
+def new_results(spark: SparkSession, job: str) -> AbstractContextManager[str]:
+    """A folder for the results of ``job``, which then replace those of its previous run."""
+    return sinks.new_version(spark, f"{run_root(spark)}/results/{job}")
+
+
+def latest_results(spark: SparkSession, job: str) -> str | None:
+    """Where the newest complete results of ``job`` are."""
+    return sinks.latest_version(spark, f"{run_root(spark)}/results/{job}")
 
 
 def run_id(ext: Extracts, params: RunParams, use_ledger: bool = False) -> str:
@@ -143,19 +202,23 @@ def full_run(spark: SparkSession, ext: Extracts, params: RunParams, folder: str
              use_ledger: bool = False) -> FullRun:
     """Raw extracts to register, exception register and counts, resuming completed stages."""
     out = folder or f"{run_root(spark)}/reconciliation/{run_id(ext, params, use_ledger)}"
+
+    def done(stage: str) -> bool:
+        return sinks.is_complete(spark, f"{out}/{LAST_OUTPUTS[stage]}")
+
     # The legacy and case stages are independent; run them as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=2) as pool:
         pending = []
-        if not sinks.is_complete(spark, f"{out}/legacy_claims"):
+        if not done("legacy"):
             pending.append(pool.submit(run_legacy_job, ext, params, out))
-        if not sinks.is_complete(spark, f"{out}/case_benefits"):
+        if not done("case"):
             case_job = run_case_ledger_job if use_ledger else run_case_job
             pending.append(pool.submit(case_job, ext, params, out))
         for stage in pending:
             stage.result()
-    if not sinks.is_complete(spark, f"{out}/register"):
+    if not done("register"):
         run_bind_job(spark, ext, out, params)
-    if not sinks.is_complete(spark, f"{out}/exception_counts"):
+    if not done("quality"):
         run_quality_job(spark, out)
     return FullRun(
         folder=out,

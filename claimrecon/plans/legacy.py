@@ -357,6 +357,7 @@ def feed_rows(feed_claims: DataFrame, feed: str) -> DataFrame:
         stripped = F.regexp_replace(claim_type, RETURN_TYPE_SUFFIXES, "")
         claim_type = F.when(stripped == "Death", F.lit("Death with TI")).otherwise(stripped)
     return rows.select(
+        "row_no",
         F.trim("member_number").try_cast("bigint").alias("member_number"),
         claim_type.alias("claim_type"),
         "event_date",

@@ -1,13 +1,21 @@
-"""How payments of all sources spread over time: paid periods per benefit, and development by event year."""
+"""Payments in detail: paid periods per benefit, development by event year, and amounts out of the ordinary."""
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimrecon.operators.relational import zero_if_null
+from claimrecon.operators.relational import join_key_stats, pick_per_key, zero_if_null
+from claimrecon.session import stage_table
 
+MONEY = "decimal(18,2)"
 TOTAL = "decimal(38,2)"
+#: Amounts whose sizes differ by less than this share are first counted together.
+CELL_WIDTH = 0.01
+#: An outlier lies this many times the distance between the quartiles beyond the nearer one.
+FAR = Decimal("1.5")
 
 
 def _depth_changes(events: DataFrame, keys: list[str]) -> DataFrame:
@@ -133,3 +141,56 @@ def benefit_movements(before: DataFrame, after: DataFrame) -> DataFrame:
     return both.select(
         "benefit_claimed_id", movement.alias("movement"), "outcome_before", "outcome_after", "paid_before", "paid_after"
     )
+
+
+def _quartiles(payments: DataFrame, group: list[str]) -> DataFrame:
+    """Exact lower and upper quartile of ``amount`` per group: the smallest amount that enough payments don't exceed.
+
+    Amounts are first counted in cells of similar size, a few thousand at most in
+    any group.  Only the cells where a quartile lies are then looked at amount by
+    amount, so a group with a large share of all payments is never sorted whole.
+    """
+    size = F.log1p(F.abs(F.col("amount").cast("double"))) / CELL_WIDTH
+    amounts = payments.groupBy(*group, "amount", F.floor(F.signum("amount") * size).alias("cell")).agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy(*group).orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    cells = amounts.groupBy(*group, "cell").agg(F.sum("n").alias("in_cell")).select(
+        *group,
+        "cell",
+        "in_cell",
+        F.coalesce(F.sum("in_cell").over(earlier), F.lit(0)).alias("before"),
+        F.sum("in_cell").over(Window.partitionBy(*group)).alias("total"),
+    ).select("*", F.explode(F.array(F.lit(1), F.lit(3))).alias("quarters"))
+    wanted = F.col("quarters") * F.col("total")
+    holding = cells.where((4 * F.col("before") < wanted) & (wanted <= 4 * (F.col("before") + F.col("in_cell"))))
+    keys = [*group, "cell"]
+    found = join_key_stats(amounts, holding.withColumnsRenamed({k: f"_k{i}" for i, k in enumerate(keys)}), keys, "inner")
+    up_to = Window.partitionBy(*keys, "quarters").orderBy("amount").rowsBetween(Window.unboundedPreceding, 0)
+    enough = found.withColumn("reached", F.col("before") + F.sum("n").over(up_to)).where(4 * F.col("reached") >= wanted)
+
+    def quartile(quarters: int) -> F.Column:
+        return F.min(F.when(F.col("quarters") == quarters, F.col("amount")))
+
+    return enough.groupBy(*[F.col(g).alias(f"_k{i}") for i, g in enumerate(group)]).agg(
+        quartile(1).alias("lower_quartile"), quartile(3).alias("upper_quartile")
+    )
+
+
+def payment_outliers(paid_lines: DataFrame, classified: DataFrame, case_parties: DataFrame) -> DataFrame:
+    """Payments far below or above the usual range of their scheme and claim type.
+
+    The lines of one payment to one benefit are one amount.  Far means more than
+    ``FAR`` times the distance between the quartiles, from the nearer one.
+    """
+    payments = paid_lines.groupBy("payment_name", "benefit_claimed_id").agg(F.sum("amount").cast(MONEY).alias("amount"))
+    schemes = pick_per_key(case_parties.select("row_no", "case_number", "scheme"), ["case_number"]).drop("row_no")
+    benefits = classified.select("benefit_claimed_id", "case_number", "claim_type").join(schemes, "case_number", "left")
+    group = ["scheme", "claim_type"]
+    known = stage_table(
+        payments.where("amount is not null")
+        .join(benefits, "benefit_claimed_id")
+        .select("payment_name", "benefit_claimed_id", *group, "amount")
+    )
+    compared = join_key_stats(known, _quartiles(known, group), group)
+    reach = (F.col("upper_quartile") - F.col("lower_quartile")) * FAR
+    far = (F.col("amount") < F.col("lower_quartile") - reach) | (F.col("amount") > F.col("upper_quartile") + reach)
+    return compared.where(far)

@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimrecon.functions.dates import date_parse_fails, sql_parse_date, sql_parse_serial_date
 from claimrecon.params import MANUAL_SHEETS
+from claimrecon.plans.bind import case_outcome_label
+from claimrecon.plans.legacy import feed_rows
 from claimrecon.sources.schemas import DATE_TEXT_COLUMNS
 from claimrecon.sources.tables import Extracts
 
@@ -115,6 +117,58 @@ def with_member_particulars(register: DataFrame, particulars: DataFrame) -> Data
     )
 
 
+def decision_time_curve(register: DataFrame, end: dt.date) -> DataFrame:
+    """Estimated share of claims still undecided after each number of days, per claim type.
+
+    A claim without a decision by ``end`` is watched until it closes or ``end``
+    comes, and counts as waiting up to then: leaving it out would make decisions
+    look faster than they are.  Claims are summed per day before the running
+    totals, so a claim type has one row for each length of wait.
+    """
+    decided = F.coalesce(F.col("decision_date") <= F.lit(end), F.lit(False))
+    until = F.when(decided, F.col("decision_date")).otherwise(F.least("closed_date", F.lit(end)))
+    waits = register.select("claim_type", F.datediff(until, "date_notified").alias("days"), decided.alias("decided"))
+    daily = waits.where("days >= 0").groupBy("claim_type", "days").agg(
+        F.count("*").alias("claims"), F.count_if("decided").alias("decided")
+    )
+    at_least = Window.partitionBy("claim_type").orderBy(F.desc("days")).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("claim_type").orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
+    waiting = daily.withColumn("waiting", F.sum("claims").over(at_least)).where("decided > 0")
+    left = F.product(1 - F.col("decided") / F.col("waiting")).over(so_far)
+    return waiting.select("claim_type", "days", "waiting", "decided", left.alias("undecided_share"))
+
+
+def regulator_return_check(feed_claims: DataFrame, register: DataFrame) -> DataFrame:
+    """Claims reported to the regulator beside the register's: missing there, different or equal.
+
+    A reported value that is null says nothing and so never differs.  Register
+    rows without a legacy member number go by the one that their case names.
+    """
+    reported = None
+    for feed in ("submission", "return"):
+        rows = feed_rows(feed_claims, feed).select(
+            "row_no", F.lit(feed).alias("feed"), "member_number", "claim_type",
+            case_outcome_label(F.col("outcome")).alias("reported_outcome"),
+            F.col("event_date").alias("reported_event_date"), F.col("amount_paid").alias("reported_paid"),
+        )
+        reported = rows if reported is None else reported.unionByName(rows)
+    member = F.trim(F.coalesce("member_number", "legacy_claim_number_cv")).try_cast("bigint")
+    held = register.select(
+        member.alias("_member"), F.col("claim_type").alias("_type"), "bcid", F.col("outcome").alias("register_outcome"),
+        F.col("date_of_event").alias("register_event_date"), F.col("amount_paid").alias("register_paid"),
+    ).where(F.col("_member").isNotNull())
+    both = reported.join(held, (F.col("member_number") == F.col("_member")) & (F.col("claim_type") == F.col("_type")), "left")
+    differs = F.lit(False)
+    for value in ("outcome", "event_date", "paid"):
+        said = F.col(f"reported_{value}")
+        differs = differs | (said.isNotNull() & ~said.eqNullSafe(F.col(f"register_{value}")))
+    finding = F.when(F.col("_member").isNull(), "Missing").when(differs, "Different").otherwise("Equal")
+    return both.select(
+        "row_no", "feed", "member_number", "claim_type", "bcid", finding.alias("finding"), "reported_outcome",
+        "register_outcome", "reported_event_date", "register_event_date", "reported_paid", "register_paid",
+    )
+
+
 # --------------------------------------------------------------------------- reference SQL
 
 

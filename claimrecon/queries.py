@@ -3,8 +3,8 @@
 Every function takes ``(spark, base)``, where ``base`` holds the extracts as
 ``<name>.parquet``, and returns a DataFrame with a fixed set of columns.  The
 jobs in ``claimrecon.plans`` do the work; these functions pick the published
-columns of one step.  Whole jobs and exception sets write their tables and
-exports to a new folder and return what they saved.
+columns of one step.  Whole jobs and exception sets save their tables and
+exports in place of those of the previous run, and return what they saved.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimrecon.params import DEFAULT
-from claimrecon.plans import bind, cases, jobs, ledger, legacy, paid, quality, reports
+from claimrecon.plans import bind, cases, jobs, ledger, legacy, matching, paid, quality, reports
 from claimrecon.session import stage_table
 from claimrecon.sources import sinks
 from claimrecon.sources.tables import Extracts
@@ -54,11 +54,18 @@ def _register(spark: SparkSession, base: str) -> DataFrame:
     return stage_table(_bind(spark, base).register)
 
 
-def _saved_register(spark: SparkSession, base: str, use_ledger: bool = False) -> tuple[str, DataFrame]:
-    """Run the bind job on newly saved inputs; returns its folder and the saved register."""
-    ext, out = _ext(spark, base), jobs.new_folder(spark, "register")
+def _save_register(spark: SparkSession, base: str, out: str, use_ledger: bool = False) -> DataFrame:
+    """Run the bind job on newly saved inputs."""
+    ext = _ext(spark, base)
     jobs.save_register_inputs(ext, P, out, use_ledger)
-    return out, jobs.run_bind_job(spark, ext, out, P)
+    return jobs.run_bind_job(spark, ext, out, P)
+
+
+def _quality_results(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """Exception register and exception counts of the saved claim register."""
+    with jobs.new_results(spark, "register") as out:
+        _save_register(spark, base, out)
+        return jobs.run_quality_job(spark, out)
 
 
 REGISTER_KEY_COLUMNS = ("scheme_number", "scheme_name", "member_number", "bcid", "claim_type", "date_of_event",
@@ -97,7 +104,8 @@ def manual_sheets_conform(spark: SparkSession, base: str) -> DataFrame:
 
 def orphan_side_payments(spark: SparkSession, base: str) -> DataFrame:
     """Manual payments naming no Group benefit, saved as one exception set per sheet."""
-    return sinks.write_exception_sets(_case(spark, base).orphans, jobs.new_folder(spark, "orphan-payments"), "sheet")
+    with jobs.new_results(spark, "orphan-payments") as out:
+        return sinks.write_exception_sets(_case(spark, base).orphans, out, "sheet")
 
 
 def benefit_manual_payments(spark: SparkSession, base: str) -> DataFrame:
@@ -110,7 +118,8 @@ def benefit_manual_payments(spark: SparkSession, base: str) -> DataFrame:
 def descoped_paid_benefits(spark: SparkSession, base: str) -> DataFrame:
     """Paid benefits whose closed reason marks them for exclusion, saved as an exception set."""
     found = _case(spark, base).descoped.drop("row_no").withColumn("exception", F.lit("descoped_with_payment"))
-    return sinks.write_exception_sets(found, jobs.new_folder(spark, "descoped-benefits")).drop("exception")
+    with jobs.new_results(spark, "descoped-benefits") as out:
+        return sinks.write_exception_sets(found, out).drop("exception")
 
 
 def benefit_classify(spark: SparkSession, base: str) -> DataFrame:
@@ -138,7 +147,7 @@ def benefit_outcome(spark: SparkSession, base: str) -> DataFrame:
 def possible_duplicate_claims(spark: SparkSession, base: str) -> DataFrame:
     """Benefits sharing a policy and claim type, with the group's case numbers."""
     job = _case(spark, base)
-    return cases.with_duplicate_cases(job.flagged, job.with_outcome).select(
+    return cases.with_duplicate_cases(job.flagged, job.judged).select(
         "benefit_claimed_id", "policy", "claim_type", "possible_duplicate", "dup_cases"
     )
 
@@ -185,12 +194,14 @@ def benefit_scope(spark: SparkSession, base: str) -> DataFrame:
 
 def case_exception_sets(spark: SparkSession, base: str) -> DataFrame:
     """The case job's exception sets, each saved in its own folder and tagged by set name."""
-    return sinks.write_exception_sets(_case(spark, base).exception_sets(), jobs.new_folder(spark, "exception-sets"))
+    with jobs.new_results(spark, "exception-sets") as out:
+        return sinks.write_exception_sets(_case(spark, base).exception_sets(), out)
 
 
 def case_benefits_build(spark: SparkSession, base: str) -> DataFrame:
     """The benefit table that the whole case job saves, beside its exception sets, audit and export."""
-    return jobs.run_case_job(_ext(spark, base), P, jobs.new_folder(spark, "case"))
+    with jobs.new_results(spark, "case") as out:
+        return jobs.run_case_job(_ext(spark, base), P, out)
 
 
 # --------------------------------------------------------------------------- ledger variant
@@ -230,7 +241,9 @@ def benefit_membership_enrich(spark: SparkSession, base: str) -> DataFrame:
 
 def case_ledger_benefits_build(spark: SparkSession, base: str) -> DataFrame:
     """The benefit table that the ledger variant of the case job saves in the case job's place."""
-    return jobs.run_case_ledger_job(_ext(spark, base), P, jobs.new_folder(spark, "case")).select(
+    with jobs.new_results(spark, "case") as out:
+        benefits = jobs.run_case_ledger_job(_ext(spark, base), P, out)
+    return benefits.select(
         "benefit_claimed_id", "case_number", "claim_type", "outcome", "benefit_amount_total", "amount_paid_total",
         "first_payment_date", "last_payment_date", "last_processed_date", "date_joined_fund", "birth_date",
         "gender", "occupation_class",
@@ -349,7 +362,8 @@ def legacy_open_closed_status(spark: SparkSession, base: str) -> DataFrame:
 
 def legacy_claims_build(spark: SparkSession, base: str) -> DataFrame:
     """The claim table that the whole legacy job saves, beside its cleaned inputs and export."""
-    return jobs.run_legacy_job(_ext(spark, base), P, jobs.new_folder(spark, "legacy"))
+    with jobs.new_results(spark, "legacy") as out:
+        return jobs.run_legacy_job(_ext(spark, base), P, out)
 
 
 # --------------------------------------------------------------------------- bind job
@@ -380,7 +394,8 @@ def case_only_append(spark: SparkSession, base: str) -> DataFrame:
 
 def claim_register_build(spark: SparkSession, base: str) -> DataFrame:
     """The 29-column claim register, saved as a typed table and exported as CSV."""
-    return _saved_register(spark, base)[1]
+    with jobs.new_results(spark, "register") as out:
+        return _save_register(spark, base, out)
 
 
 # --------------------------------------------------------------------------- quality and reports
@@ -406,7 +421,7 @@ def claims_exceptions(spark: SparkSession, base: str) -> DataFrame:
 
 def exception_register_build(spark: SparkSession, base: str) -> DataFrame:
     """The exception register of the saved claim register, exported as CSV."""
-    exceptions, _ = jobs.run_quality_job(spark, _saved_register(spark, base)[0])
+    exceptions, _ = _quality_results(spark, base)
     return exceptions.select(
         "scheme_number", "member_number", "bcid", "claim_type", "date_incurred", "outcome", "benefit_amount",
         "amount_paid", "tender_exceptions", "claims_exceptions", "claims_reviewed_flag",
@@ -415,7 +430,7 @@ def exception_register_build(spark: SparkSession, base: str) -> DataFrame:
 
 def exception_frequency_report(spark: SparkSession, base: str) -> DataFrame:
     """Claims-profile label counts, most frequent first, written as a tab-separated report."""
-    _, counts = jobs.run_quality_job(spark, _saved_register(spark, base)[0])
+    _, counts = _quality_results(spark, base)
     return counts.orderBy(F.desc("number_of_cases"), "exception")
 
 
@@ -484,7 +499,8 @@ def ledger_register_build(spark: SparkSession, base: str) -> DataFrame:
 
     Saved as a typed table and exported as CSV in a folder of its own.
     """
-    return _saved_register(spark, base, use_ledger=True)[1]
+    with jobs.new_results(spark, "ledger-register") as out:
+        return _save_register(spark, base, out, use_ledger=True)
 
 
 def unlinked_payment_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -504,7 +520,8 @@ def legacy_case_outcome_conflicts(spark: SparkSession, base: str) -> DataFrame:
 
 def report_files_load(spark: SparkSession, base: str) -> DataFrame:
     """Values of all printed reports by record and column; saves one typed extract per report."""
-    records = jobs.load_reports(spark, _ext(spark, base)["report_lines"], jobs.new_folder(spark, "reports"))
+    with jobs.new_results(spark, "reports") as out:
+        records = jobs.load_reports(spark, _ext(spark, base)["report_lines"], out)
     return records.select("report", "file", "record_no", F.inline("fields"))
 
 
@@ -543,3 +560,33 @@ def tender_claims_file(spark: SparkSession, base: str) -> DataFrame:
         "outcome", "benefit_amount", "amount_paid", "state_of_residence", "member_category", "salary_at_date_of_claim",
         "tender_exceptions",
     )
+
+
+def unlinked_claim_matches(spark: SparkSession, base: str) -> DataFrame:
+    """Legacy claims and case benefits that the crosswalk leaves unlinked and that are evidently the same claim."""
+    ext = _ext(spark, base)
+    unlinked = matching.unlinked_claimants(ext["claimants"], ext["crosswalk"])
+    return matching.with_mutual_best(stage_table(matching.similar_claims(unlinked)))
+
+
+def decision_time_curve(spark: SparkSession, base: str) -> DataFrame:
+    """Share of register claims still undecided after each number of days, per claim type."""
+    return reports.decision_time_curve(_register(spark, base), P.case_end)
+
+
+def payment_outliers(spark: SparkSession, base: str) -> DataFrame:
+    """Case-system payments far outside the usual range of their scheme and claim type."""
+    job = _case(spark, base)
+    return paid.payment_outliers(job.paid_lines, cases.benefit_classify(job.group), job.ext["case_parties"])
+
+
+def regulator_return_check(spark: SparkSession, base: str) -> DataFrame:
+    """Claims reported to the regulator that the register lacks or holds with other values, and those that agree."""
+    return reports.regulator_return_check(_ext(spark, base)["feed_claims"], _register(spark, base))
+
+
+def case_reports_build(spark: SparkSession, base: str) -> DataFrame:
+    """The case job's benefit table, built from the case system's printed reports."""
+    ext = _ext(spark, base)
+    with jobs.new_results(spark, "case-reports") as out:
+        return jobs.run_case_reports_job(ext, ext["case_report_lines"], P, out)

@@ -7,7 +7,8 @@ are parsed one by one, so a large file spreads over all tasks.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,13 +20,22 @@ from claimrecon.sources.schemas import EXTRACT_SCHEMAS
 
 @dataclass(frozen=True)
 class Layout:
-    """Lines around a report's records, the extract it fills, and the extract's column for each header."""
+    """Lines around a report's records, the extract it fills, and the extract's column for each header.
+
+    Without ``columns``, a header is the column's own name in words, in any case.
+    """
 
     banner_lines: int
     trailer_lines: int
     extract: str
-    columns: dict[str, str]
-    constants: dict[str, str]
+    columns: dict[str, str] = field(default_factory=dict)
+    constants: dict[str, str] = field(default_factory=dict)
+
+    def header_of(self, column: str) -> str | None:
+        """The header of an extract's column, in lower case without white space; None if the report lacks it."""
+        if not self.columns:
+            return column.replace("_", "")
+        return next((header.lower() for header, name in self.columns.items() if name == column), None)
 
 
 LAYOUTS = {
@@ -49,6 +59,16 @@ LAYOUTS = {
     }, {}),
 }
 
+# The case system's reports; claimants and policies each fill a part of case_parties.
+CASE_LAYOUTS = {
+    "benefits": Layout(0, 5, "benefits"),
+    "claimants": Layout(0, 5, "case_parties"),
+    "policies": Layout(0, 5, "case_parties"),
+    "payments": Layout(0, 5, "payments"),
+    "contributions": Layout(0, 5, "payment_lines"),
+    "diagnoses": Layout(0, 0, "diagnoses"),
+}
+
 
 def _fields(line: Column) -> Column:
     """The fields of a CSV line, without quotes and outer spaces; missing ones are null."""
@@ -64,11 +84,11 @@ def _fields(line: Column) -> Column:
     return F.transform(found, plain)
 
 
-def _by_report(part: str) -> Column:
-    return F.element_at(F.create_map(*[F.lit(x) for name, a in LAYOUTS.items() for x in (name, getattr(a, part))]), F.col("report"))
+def _by_report(layouts: Mapping[str, Layout], part: str) -> Column:
+    return F.element_at(F.create_map(*[F.lit(x) for name, a in layouts.items() for x in (name, getattr(a, part))]), F.col("report"))
 
 
-def report_records(lines: DataFrame) -> DataFrame:
+def report_records(lines: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS) -> DataFrame:
     """Records and trailers of printed reports (``row_no, report, file, line_no, text``).
 
     Returns ``report, file, record_no, row_no, trailer, fields``: records count
@@ -76,15 +96,15 @@ def report_records(lines: DataFrame) -> DataFrame:
     ``trailer`` is the text of a trailer line, and ``fields`` pairs each header
     text, without white space, with its value.  Lines delivered twice count once.
     """
-    known = once_per_row(lines.where(F.col("report").isin(*LAYOUTS)))
-    first = _by_report("banner_lines") + 1
+    known = once_per_row(lines.where(F.col("report").isin(*layouts)))
+    first = _by_report(layouts, "banner_lines") + 1
     files = known.groupBy("report", "file").agg(
         F.max("line_no").alias("_end"), F.max(F.when(F.col("line_no") == first, F.col("text"))).alias("_header")
     )
     earlier = Window.partitionBy("report").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     names = F.transform(_fields(F.col("_header")), lambda h: F.regexp_replace(h, r"(?U)\s", ""))
     headed = files.select(
-        "report", "file", (F.col("_end") - _by_report("trailer_lines")).alias("_last"), names.alias("_names"),
+        "report", "file", (F.col("_end") - _by_report(layouts, "trailer_lines")).alias("_last"), names.alias("_names"),
         F.coalesce(F.sum("_end").over(earlier), F.lit(0)).alias("_before"),
     )
     is_trailer = F.col("line_no") > F.col("_last")
@@ -99,24 +119,37 @@ def report_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def report_extract(records: DataFrame, report: str) -> DataFrame:
+def report_extract(records: DataFrame, report: str, layouts: Mapping[str, Layout] = LAYOUTS) -> DataFrame:
     """The typed extract that one report's records fill; columns that it doesn't print are null.
 
-    Trailer lines stand in the first text column, as the run date is read from them.
+    The trailer lines of benefit reports stand in the first text column, as the
+    run date is read from them; those of other reports are left out.
     """
-    layout = LAYOUTS[report]
-    headers = {column: header for header, column in layout.columns.items()}
-    first = next(iter(headers))
+    layout = layouts[report]
+    fields = EXTRACT_SCHEMAS[layout.extract].fields
+    first = next(f.name for f in fields if layout.header_of(f.name))
+    keeps_trailers = layout.extract == "benefits"
 
     def column(name: str) -> Column:
         if name == "row_no":
             return F.col("row_no")
         if name in layout.constants:
             return F.lit(layout.constants[name])
-        if name not in headers:
+        header = layout.header_of(name)
+        if header is None:
             return F.lit(None)
-        value = F.get(F.filter("fields", lambda p: p["column_name"] == headers[name]), F.lit(0))["value"]
-        return F.coalesce("trailer", value) if name == first else value
+        value = F.get(F.filter("fields", lambda p: F.lower(p["column_name"]) == header), F.lit(0))["value"]
+        return F.coalesce("trailer", value) if name == first and keeps_trailers else value
 
     own = records.where(F.col("report") == report)
-    return own.select(*[column(f.name).try_cast(f.dataType).alias(f.name) for f in EXTRACT_SCHEMAS[layout.extract].fields])
+    if not keeps_trailers:
+        own = own.where(F.col("trailer").isNull())
+    return own.select(*[column(f.name).try_cast(f.dataType).alias(f.name) for f in fields])
+
+
+def case_parties(claimants: DataFrame, policies: DataFrame) -> DataFrame:
+    """Every pairing of a case's claimant and policy records, with nulls for a side that the case lacks."""
+    c, p = claimants.alias("c"), policies.alias("p")
+    return c.join(p, F.col("c.case_number") == F.col("p.case_number"), "full").select(
+        *[F.coalesce(f"c.{name}", f"p.{name}").alias(name) for name in claimants.columns]
+    )

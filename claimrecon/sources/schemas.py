@@ -86,6 +86,11 @@ EXTRACT_SCHEMAS: dict[str, T.StructType] = {
         ("annual_salary", MONEY), ("row_no", L),
     ),
     "report_lines": _schema(("row_no", L), ("report", S), ("file", S), ("line_no", L), ("text", S)),
+    "case_report_lines": _schema(("row_no", L), ("report", S), ("file", S), ("line_no", L), ("text", S)),
+    "claimants": _schema(
+        ("row_no", L), ("system", S), ("claim_key", S), ("full_name", S), ("birth_date", D), ("claim_type", S),
+        ("event_date", D),
+    ),
     "crosswalk": _schema(("key1", S), ("key2_bc", S), ("new_bc", S), ("row_no", L)),
 }
 

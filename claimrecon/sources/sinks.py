@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 
+VERSION_MARKER = "_COMPLETE"
+
+
 def write_table(df: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` (replacing it); with ``spark``, return the table read back.
 
@@ -44,11 +52,36 @@ def write_exception_sets(sets: DataFrame, path: str, column: str = "exception")
     return sets.sparkSession.read.schema(sets.schema).parquet(path).select(*sets.columns)
 
 
+def _file_system(spark: SparkSession, folder: str) -> tuple:
+    """A path and its file system, whatever store it is in."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+@contextmanager
+def new_version(spark: SparkSession, place: str) -> Iterator[str]:
+    """A new folder under ``place``, which replaces the version before it once all is written.
+
+    A stopped run leaves the previous version in force, and whoever still reads
+    an earlier version keeps its files.
+    """
+    folder = f"{place}/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    yield folder
+    marker, files = _file_system(spark, f"{folder}/{VERSION_MARKER}")
+    files.create(marker).close()
+
+
+def latest_version(spark: SparkSession, place: str) -> str | None:
+    """The newest complete version under ``place``, None if there is none."""
+    path, files = _file_system(spark, place)
+    found = sorted((str(s.getPath()) for s in files.listStatus(path)), reverse=True) if files.exists(path) else []
+    return next((f for f in found if files.exists(_file_system(spark, f"{f}/{VERSION_MARKER}")[0])), None)
+
+
 def file_stamps(spark: SparkSession, folder: str) -> list[str]:
     """Path, size and time of every file under ``folder``, in order."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    path, file_system = _file_system(spark, folder)
+    files = file_system.listFiles(path, True)
     stamps = []
     while files.hasNext():
         f = files.next()
@@ -58,7 +91,5 @@ def file_stamps(spark: SparkSession, folder: str) -> list[str]:
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a table at ``path`` was written completely (its ``_SUCCESS`` marker exists)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(marker))
+    marker, files = _file_system(spark, f"{path}/_SUCCESS")
+    return bool(files.exists(marker))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from claimrecon.params import DEFAULT
 from claimrecon.plans import jobs
 from claimrecon.sources import sinks
@@ -28,6 +30,40 @@ def test_run_resumes_after_a_stop(spark, sf_tiny, scratch_dir):
     assert os.path.isdir(f"{stopped}/exports/exception_counts_tsv")
 
 
+def test_every_export_exists_after_a_stop_at_any_export(spark, sf_tiny, scratch_dir, monkeypatch):
+    ext, write_csv = Extracts(spark, sf_tiny), sinks.write_csv
+    names = ("legacy_claims_csv", "case_benefits_csv", "register_csv", "exception_register_csv", "exception_counts_tsv")
+    folder = os.path.join(scratch_dir, "often-stopped")
+    # The first two exports belong to stages that run side by side.
+    for stops in (names[:2], names[2:3], names[3:4], names[4:]):
+
+        def stopping(df, path, stops=stops, **options):
+            if os.path.basename(path) in stops:
+                raise KeyboardInterrupt(path)
+            write_csv(df, path, **options)
+
+        monkeypatch.setattr(sinks, "write_csv", stopping)
+        with pytest.raises(KeyboardInterrupt):
+            jobs.full_run(spark, ext, DEFAULT, folder=folder)
+    monkeypatch.setattr(sinks, "write_csv", write_csv)
+    jobs.full_run(spark, ext, DEFAULT, folder=folder)
+    assert all(sinks.is_complete(spark, f"{folder}/exports/{name}") for name in names)
+
+
+def test_a_finished_run_replaces_the_one_before(spark, scratch_dir):
+    place = os.path.join(scratch_dir, "place")
+    assert sinks.latest_version(spark, place) is None
+    with sinks.new_version(spark, place) as first:
+        sinks.write_table(spark.range(1), first)
+    with pytest.raises(ValueError), sinks.new_version(spark, place) as stopped:
+        sinks.write_table(spark.range(2), stopped)
+        raise ValueError
+    assert spark.read.parquet(sinks.latest_version(spark, place)).count() == 1
+    with sinks.new_version(spark, place) as second:
+        sinks.write_table(spark.range(3), second)
+    assert spark.read.parquet(sinks.latest_version(spark, place)).count() == 3
+
+
 def test_run_options_scope_the_register(spark, sf_tiny, scratch_dir):
     from dataclasses import replace
 

@@ -40,7 +40,7 @@ def test_plans_of_saved_stages(spark, sf_tiny, monkeypatch):
     for module in (q, cases, legacy):
         monkeypatch.setattr(module, "stage_table", recorded)
     q.scheme_claim_summary(spark, sf_tiny)
-    assert len(plans) == 4
+    assert len(plans) == 5
     assert any("payment_lines.parquet" in plan for plan in plans)
     for plan in plans:
         assert not [op for op in FORBIDDEN if op in plan]
@@ -86,3 +86,18 @@ def test_empty_extract_keeps_the_register_schema(spark, sf_tiny):
     full = q.claim_register_build(spark, sf_tiny)
     assert register.schema == full.schema
     assert register.count() == case.benefits().count()
+
+
+def test_case_job_reads_raw_benefits_for_one_table_only(spark, sf_tiny, monkeypatch):
+    """Group facts come from the saved benefits, so no other saved stage scans the raw extract again."""
+    scans = []
+
+    def recorded(df):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        scans.append(len(re.findall(r"FileScan parquet \[[^\n]*benefits\.parquet", plan)))
+        return stage_table(df)
+
+    monkeypatch.setattr(cases, "stage_table", recorded)
+    q._case(spark, sf_tiny).benefits()
+    # The first table reads benefits for itself and for the dates of payments; the last one for the run date.
+    assert scans == [2, 0, 1]

@@ -23,8 +23,6 @@ from claimrecon.llm.staging import stage
 
 #: Labelled rows to learn from, at most, for each label.
 ROWS_PER_LABEL = 20_000
-#: Weighted words, at most; those with the clearest evidence stay.
-MOST_WORDS = 50_000
 PRIOR_WORDS = 500.0
 LEAST_DOCUMENTS = 3
 #: Words less than about seven times as likely in toxic text carry no weight of their own.
@@ -33,7 +31,10 @@ LEAST_ODDS = 2.0
 LEAST_STEM_ODDS = 5.0
 STEM_LETTERS = (6, 4)
 TOXIC_SCORE = 0.7
-LONG_WORDS = 8
+#: So many long words that two texts have in common tell copies from texts on one subject.
+MARK_WORDS = 2
+#: One document in the counts of words, which copies divide among them.
+WHOLE = 1 << 20
 REMEMBERED_WORDS = 300_000
 
 _WORD = re.compile(r"\w+")
@@ -108,12 +109,14 @@ def _score(n_words: int, totals: list[float], chance: float) -> float:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents that hold each word or stem, by label, for every batch."""
+    """Shares of documents that hold each word or stem, by label, for every batch."""
     for batch in batches:
         counts = {0: Counter(), 1: Counter()}
-        for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+        for toxic, share, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
             words = set(words_of(text.as_py()))
-            counts[toxic].update(words | {s for w in words for s in stems_of(w)})
+            held = counts[toxic]
+            for word in words | {s for w in words for s in stems_of(w)}:
+                held[word] += share
         words = list(counts[0] | counts[1])
         yield pa.record_batch(
             [pa.array(words, pa.string())] + [pa.array([counts[t][w] for w in words], pa.int64()) for t in (1, 0)],
@@ -121,20 +124,27 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _varied(sample: DataFrame) -> DataFrame:
-    """One of all documents with the same smallest long word, so that copies don't pass for evidence."""
+def _with_shares(sample: DataFrame) -> DataFrame:
+    """Let documents with the same smallest long words share one document's say, so that copies don't pass for evidence.
+
+    The words are smallest by hash, so a text has its own choice and its copies
+    mostly the same.  A text without so many long words speaks for itself.
+    """
     longer = F.filter(F.split(F.lower("text"), r"\W+"), lambda w: F.length(w) > 8)
-    smallest = F.array_min(F.transform(longer, lambda w: F.xxhash64(w)))
-    # A few long words say little about a text, so without more it stands for itself.
-    mark = F.when(F.size(F.array_distinct(longer)) >= LONG_WORDS, smallest).otherwise(F.xxhash64("doc_id"))
-    return sample.groupBy("toxic", mark.alias("mark")).agg(F.min(F.struct("doc_id", "text")).alias("doc")).select("toxic", "doc.*")
+    hashes = F.array_sort(F.array_distinct(F.transform(longer, lambda w: F.xxhash64(w))))
+    mark = F.when(F.size(hashes) >= MARK_WORDS, F.xxhash64(F.slice(hashes, 1, MARK_WORDS))).otherwise(F.xxhash64("doc_id"))
+    marked = sample.withColumn("mark", mark)
+    alike = marked.groupBy("toxic", "mark").agg((F.lit(WHOLE) / F.count("*")).cast("long").alias("share"))
+    return marked.join(alike, ["toxic", "mark"]).select("toxic", "share", "doc_id", "text")
 
 
 def _weights_from(counts: DataFrame) -> tuple[dict[str, float], float]:
     """Log-odds with a prior of ``PRIOR_WORDS`` words spread as in both labels together."""
+    counts = counts.select("word", *((F.col(c) / WHOLE).alias(c) for c in ("toxic", "clean")))
     total = counts.where("word not like '%*'").agg(F.sum("toxic"), F.sum("clean")).first()
     common = counts.where(F.col("toxic") + F.col("clean") >= LEAST_DOCUMENTS)
-    tested = common.count()
+    # A word in fewer toxic documents can't speak for toxicity, so it isn't one of those tested.
+    tested = common.where(F.col("toxic") >= LEAST_DOCUMENTS).count()
     if not total[0] or not total[1] or not tested:
         return {}, -0.01
     n_toxic, n_clean = map(float, total)
@@ -157,8 +167,9 @@ def _weights_from(counts: DataFrame) -> tuple[dict[str, float], float]:
     )
     # So much evidence that, of all tested words, less than one is expected to show it by chance.
     least = F.when(F.col("word").endswith("*"), LEAST_STEM_ODDS).otherwise(LEAST_ODDS)
-    clear = rated.where((F.col("odds") >= least) & (F.col("evidence") > math.log(tested)))
-    rows = clear.orderBy(F.desc("evidence"), "word").limit(MOST_WORDS).collect()
+    clear = rated.where((F.col("toxic") >= LEAST_DOCUMENTS) & (F.col("odds") >= least) & (F.col("evidence") > math.log(tested)))
+    # No more words than the labelled sample holds, whose size is bounded.
+    rows = clear.collect()
     share = sum(r.toxic for r in rows if not r.word.endswith("*")) / n_toxic
     return {r.word: r.odds for r in rows}, math.log1p(-min(max(share, 0.01), 0.5))
 
@@ -167,7 +178,8 @@ def fit(docs: DataFrame, labels: DataFrame, rows_per_label: int = ROWS_PER_LABEL
     """Learn a model from ``docs`` (``doc_id, text``) and ``labels`` (``doc_id, toxic``: 0 or 1).
 
     At most ``rows_per_label`` documents of each label are used, chosen by a
-    hash of ``doc_id``.  A quarter of the clean ones does not shape the weights, but
+    hash of ``doc_id``, and every one of them counts; copies count as one document
+    together.  A quarter of the clean ones does not shape the weights, but
     shows how often passages reach a total by chance.  Null labels are
     ignored; without both labels every document scores 0.
     """
@@ -176,9 +188,9 @@ def fit(docs: DataFrame, labels: DataFrame, rows_per_label: int = ROWS_PER_LABEL
     chosen = known.where("toxic = 1").orderBy(order, "doc_id").limit(rows_per_label).unionByName(
         known.where("toxic = 0").orderBy(order, "doc_id").limit(rows_per_label)
     )
-    sample = stage(_varied(docs.select("doc_id", "text").join(F.broadcast(chosen.distinct()), "doc_id")), "labelled")
+    sample = stage(_with_shares(docs.select("doc_id", "text").join(F.broadcast(chosen.distinct()), "doc_id")), "labelled")
     apart = (F.col("toxic") == 0) & (F.pmod(F.xxhash64("doc_id", F.lit("chance")), F.lit(4)) == 0)
-    counts = sample.where(~apart).select("toxic", "text").mapInArrow(_count, "word string, toxic long, clean long")
+    counts = sample.where(~apart).select("toxic", "share", "text").mapInArrow(_count, "word string, toxic long, clean long")
     weights, other = _weights_from(stage(counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "counts"))
     model = Model(weights, other, 1.0)
 

@@ -6,6 +6,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -142,3 +143,21 @@ def test_every_toxic_document_shapes_the_weights(spark):
     clean = [(i, f"so n{i % 20}", 0) for i in range(1000, 4000)]
     table = spark.createDataFrame(toxic + clean, "doc_id long, text string, toxic int")
     assert set(toxicity.fit(table, table.select("doc_id", "toxic")).weights) == set(insults)
+
+
+def _passages_by_trial(weights, start, end):
+    """The best run of all, then the best ones on either side of it, as far as any is positive."""
+    runs = [(sum(weights[a:b]), a - b, -a, a, b) for a in range(start, end) for b in range(a + 1, end + 1)]
+    total, _, _, a, b = max(runs, default=(0, 0, 0, 0, 0))
+    if total <= 0:
+        return []
+    return [*_passages_by_trial(weights, start, a), (a, b, total), *_passages_by_trial(weights, b, end)]
+
+
+def test_passages_are_the_best_of_all_runs():
+    rng = random.Random(9)
+    for _ in range(300):
+        # Sums of powers of two never tie.
+        powers = rng.sample(range(40), rng.randint(0, 14))
+        weights = [float(2**p) * rng.choice([1, -1]) for p in powers]
+        assert toxicity.maximal_passages(np.array(weights)) == _passages_by_trial(weights, 0, len(weights))

@@ -138,13 +138,14 @@ def similar_links(sets: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFra
 
 
 def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for each document of ``docs`` (``doc_id, text``).
+    """``doc_id, text_key, n_shingles, component_id`` for each document of ``docs`` (``doc_id, text``).
 
     Documents link if their shingle sets have a Jaccard similarity of at least
     ``percent`` / 100.  ``component_id`` is the smallest ``doc_id`` reachable by
     links.  Null, empty and blank texts have no shingles and link to nothing.
     A row delivered twice returns once, rows that repeat a ``doc_id`` with
-    other texts return one by one, and rows without ``doc_id`` are left out.
+    other texts return one by one, told apart by ``text_key`` (``xxhash64`` of the
+    text), and rows without ``doc_id`` are left out.
     Other columns are ignored.
     """
     texts = docs.where("doc_id is not null").select(
@@ -174,10 +175,10 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT, words: i
     classes = named.select("set_key", F.coalesce("component_id", "node").alias("component_id"))
     by_text = sets.select("doc_id", "text_key", "set_key").distinct().join(classes, "set_key").drop("set_key")
     return sizes.join(by_text, ["doc_id", "text_key"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document."""
-    return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
+    return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet")).drop("text_key")

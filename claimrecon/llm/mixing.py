@@ -18,13 +18,20 @@ from claimrecon.llm.staging import stage
 WEIGHTS = (3, 1, 2)
 BUDGET_SHARE = 1.5
 MOST_REPEATS = 2
-ROWS_PER_SLOT = 1000
+#: What tells a row from all others: rows with one id and text are numbered.
+ROW_KEY = ("doc_id", "text_key", "delivery")
 
 
 def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``text_key`` and ``delivery``, the number of a row among those with its ``doc_id`` and text."""
+    alike = Window.partitionBy("doc_id", "text_key").orderBy(F.col("source").asc_nulls_last())
+    return docs.withColumn("text_key", F.xxhash64("text")).withColumn("delivery", F.row_number().over(alike))
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[int], share: float, repeats: int) -> DataFrame:
     """Add each source's ``target`` words to one row per source (``source, source_size``).
 
@@ -49,19 +56,20 @@ def source_targets(sizes: DataFrame, weights: Sequence[int], share: float, repea
 def running_total(rows: DataFrame, group: str, place: str, size: str) -> DataFrame:
     """Add ``total``: the sum of ``size`` up to each row by ``place`` (0 to 1) within ``group``.
 
-    Rows are dealt into slots of about a thousand by their place; the slots are
-    summed first, so no task ever holds a whole group.  Ties go by ``doc_id``.
+    Rows are dealt into slots by their place, as many slots as a slot has rows on
+    average, and the slots are summed first, so no task ever holds a whole group.
+    Ties go by ``ROW_KEY``.
     """
     counts = rows.groupBy(group).agg(F.count("*").alias("_rows")).withColumnRenamed(group, "_group")
     slotted = rows.join(counts, F.col(group).eqNullSafe(F.col("_group"))).withColumn(
-        "_slot", F.floor(F.col(place) * F.ceil(F.col("_rows") / ROWS_PER_SLOT))
+        "_slot", F.floor(F.col(place) * F.ceil(F.sqrt("_rows")))
     )
     sums = slotted.groupBy("_group", "_slot").agg(F.sum(size).alias("_sum"))
     earlier = Window.partitionBy("_group").orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
     starts = sums.select(
         F.col("_group").alias("_g"), F.col("_slot").alias("_s"), F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_start")
     )
-    within = Window.partitionBy("_group", "_slot").orderBy(place, "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("_group", "_slot").orderBy(place, *ROW_KEY).rowsBetween(Window.unboundedPreceding, 0)
     summed = slotted.withColumn("_within", F.sum(size).over(within))
     joined = summed.join(starts, F.col("_group").eqNullSafe(F.col("_g")) & (F.col("_slot") == F.col("_s")))
     return joined.select(*rows.columns, (F.col("_start") + F.col("_within")).alias("total"))
@@ -70,23 +78,25 @@ def running_total(rows: DataFrame, group: str, place: str, size: str) -> DataFra
 def mix(
     docs: DataFrame, weights: Sequence[int] = WEIGHTS, share: float = BUDGET_SHARE, repeats: int = MOST_REPEATS
 ) -> DataFrame:
-    """How often the mix takes each document of ``docs`` (``doc_id, source, text``).
+    """How often the mix takes each row of ``docs`` (``doc_id, source, text``).
 
-    Returns ``doc_id, size, source_size, target, copies`` with sizes in words.
+    Returns ``doc_id, text_key, delivery, size, source_size, target, copies``, with
+    the key of :func:`with_row_key` and sizes in words.
     The budget is ``share`` times all words, see :func:`source_targets` for its
     split.  A document is taken ``repeats`` times at most, whole each time.
     Documents without words are taken once, as they cost nothing.  The order is
-    a hash of ``doc_id``, so reruns agree; rows that repeat a ``doc_id`` and its
-    size count as often as they come.  Null sources are one source.  Other
-    columns are ignored.
+    a hash of id and text, so reruns agree.  Rows delivered twice, and different
+    texts of one ``doc_id``, each count by themselves.  Null sources are one
+    source.  Other columns are ignored.
     """
-    sized = stage(docs.select(F.col("doc_id").cast("long"), "source", word_count(F.col("text")).alias("size")), "sizes")
+    size = word_count(F.col("text")).alias("size")
+    sized = stage(with_row_key(docs.select(F.col("doc_id").cast("long"), "source", "text", size)).drop("text"), "sizes")
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, repeats)
-    shuffled = sized.where("size > 0").withColumn("place", F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / F.lit(float(2**53)))
+    shuffled = sized.where("size > 0").withColumn("place", F.shiftrightunsigned(F.xxhash64(*ROW_KEY), 11) / F.lit(float(2**53)))
     queued = running_total(shuffled, "source", "place", "size")
     of_source = targets.withColumnRenamed("source", "_source")
     timed = queued.join(of_source, F.col("source").eqNullSafe(F.col("_source"))).select(
-        "doc_id",
+        *ROW_KEY,
         "size",
         "source_size",
         "target",
@@ -96,19 +106,18 @@ def mix(
     # A source that gets its whole target finishes at 1; the slack covers the last document of each.
     finish = (F.col("round") * F.col("source_size") + F.col("total")) / F.col("target")
     times = stage(timed.withColumn("finish", finish), "times")
-    latest = F.lit(2.0 * repeats)
-    line = times.select(
-        "doc_id", "size", "source_size", "target", F.lit(1).alias("all"), F.least(F.col("finish") / latest, F.lit(1 - 1e-9)).alias("finish")
-    )
+    # In the same order, but below 1 however late a source with a small target would finish.
+    place = (F.col("finish") / (F.col("finish") + 1)).alias("place")
+    line = times.select(*ROW_KEY, "size", "source_size", "target", F.lit(1).alias("all"), place)
     budget = targets.agg(F.sum("target").alias("budget"))
     taken = (
-        running_total(line, "all", "finish", "size")
+        running_total(line, "all", "place", "size")
         .crossJoin(F.broadcast(budget))
-        .groupBy("doc_id", "size", "source_size", "target")
+        .groupBy(*ROW_KEY, "size", "source_size", "target")
         .agg(F.count(F.when(F.col("total") <= F.col("budget") + 0.5, 1)).alias("copies"))
     )
     free = sized.where("size = 0").join(of_source, F.col("source").eqNullSafe(F.col("_source")))
-    return taken.unionByName(free.select("doc_id", "size", "source_size", "target", F.lit(1).cast("long").alias("copies")))
+    return taken.unionByName(free.select(*ROW_KEY, "size", "source_size", "target", F.lit(1).cast("long").alias("copies")))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

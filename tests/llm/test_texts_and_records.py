@@ -83,6 +83,13 @@ def test_mix_follows_the_targets(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_are_mixed_one_by_one(spark):
+    rows = [(1, "a", "w " * 35)] * 2 + [(1, "a", "other words"), (2, "b", "x " * 400), (3, None, "y " * 50)]
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    assert sorted((r.doc_id, r.size) for r in mixed) == [(1, 2), (1, 35), (1, 35), (2, 400), (3, 50)]
+    assert all(r.copies <= 2 for r in mixed) and {r.source_size for r in mixed if r.doc_id == 1} == {72}
+
+
 def test_preferences_share_their_first_turns(spark):
     turns = [(0, "user", "hi"), (1, "assistant", "yes"), (2, "user", None)]
     other = [(0, "user", "hi"), (1, "assistant", "no")]

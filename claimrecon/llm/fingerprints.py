@@ -20,7 +20,7 @@ WHITE_SPACE = " \t\n\x0b\f\r"
 def _word_runs(text: Column) -> Column:
     """The words of a text in order, each with its repeats as one string: ``a a a``, ``b``."""
     plain = F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITE_SPACE))
-    ordered = F.array_join(F.array_sort(F.split(plain, r"[\x20\x09-\x0D]+")), " ")
+    ordered = F.array_join(F.sort_array(F.split(plain, r"[\x20\x09-\x0D]+")), " ")
     return F.regexp_extract_all(ordered, F.lit(r"([^ ]+)(?: \1(?= |$))*+"), F.lit(0))
 
 

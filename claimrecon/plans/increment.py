@@ -5,6 +5,8 @@ cases and benefits that it belongs to.  Comparing two snapshots gives the rows t
 changed.  What they touch is followed through the links between members, benefits and
 cases, as a register row may depend on anything linked to it, and on nothing else.  The
 register job then runs on those claims alone, and its rows replace their old ones.
+
+A row delivered twice is taken to name the same member, case or benefit each time.
 """
 
 from __future__ import annotations

@@ -89,9 +89,9 @@ def similar_links(sets: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFra
     ``sets`` holds ``node, n, keys`` with unique nodes and sets.  Every key's
     groups are first compared with one pivot, the set that shares most.  Sets
     that link to the pivot are connected and need no comparison with each
-    other.  The others are compared with every set under the key that neither
+    other.  The others are compared with every set under the pivot that neither
     the number of keys they share with anyone nor the triangle inequality of
-    the Jaccard distance rules out.
+    the Jaccard distance rules out, for whole groups first.
     """
     prefixes = stage(
         _prefixes(sets, percent).withColumn("group", F.struct("n", F.xxhash64("prefix"), F.hash("prefix"))), "prefixes"
@@ -103,38 +103,53 @@ def similar_links(sets: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFra
     postings = groups.select("group", "best", F.explode("prefix").alias("key"))
     pivots = postings.groupBy("key").agg((-F.max("best").getField("head")).alias("pivot"))
     members = prefixes.select("group", "node", "n", "n_shared")
-    posted = postings.select("group", "key").join(pivots, "key")
-
-    near = posted.select("group", "pivot").distinct().join(members, "group").where("node <> pivot")
-    compared = stage(_overlaps(near.select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(), sets), "compared")
+    near = postings.join(pivots, "key").select("group", "pivot").distinct().join(members, "group").where("node <> pivot")
+    compared = _overlaps(near.select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(), sets)
     linked = _linked(F.col("both"), F.col("n_a"), F.col("n_b"), percent)
-    links = compared.where(linked).select("a", "b")
+    distance = 1 - F.col("both") / (F.col("n_a") + F.col("n_b") - F.col("both"))
+    placed = stage(
+        compared.select(F.col("a").alias("node"), F.col("b").alias("pivot"), linked.alias("linked"), distance.alias("distance"))
+        .join(members, "node"),
+        "compared",
+    )
+    links = placed.where("linked").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
+    further = _further_pairs(placed, percent)
+    return links.unionByName(_overlaps(further, sets).where(linked).select("a", "b"))
 
-    # Two sets under one key were compared with the same pivot, so pairs are built once for each pivot.
-    placed = compared.select(
-        F.col("a").alias("node"),
-        F.col("b").alias("pivot"),
-        linked.alias("linked"),
-        (1 - F.col("both") / (F.col("n_a") + F.col("n_b") - F.col("both"))).alias("distance"),
-    ).join(members, "node")
 
-    def side(name: str) -> list[Column]:
-        return [F.col(c).alias(f"{short}_{name}") for c, short in (("n", "n"), ("n_shared", "s"), ("distance", "d"))]
+def _further_pairs(placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of sets under one pivot that may link, though not both link to the pivot.
+
+    Pairs of groups are ruled out first, by their sizes and by the range of their
+    members' distances to the pivot.  Only the groups that remain are expanded.
+    """
+    groups = placed.groupBy("pivot", "group", "n", "n_shared").agg(
+        F.min("distance").alias("low"), F.max("distance").alias("high"), F.min("linked").alias("linked")
+    )
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("pivot", *[F.col(c).alias(f"{c}_{name}") for c in rows.columns if c != "pivot"])
 
-    rest = placed.where("not linked").select("pivot", F.col("node").alias("a"), *side("a"))
-    others = placed.select("pivot", F.col("node").alias("b"), *side("b"), "linked")
     # Keys that no other set has can't be common, which bounds the overlap of a pair.
-    most = F.least("s_a", "s_b")
+    most = F.least("n_shared_a", "n_shared_b")
     reach = (100 - percent) / 100 + 1e-9
-    further = (
-        rest.join(others, "pivot")
-        .where((F.col("linked") & (F.col("a") != F.col("b"))) | (F.col("a") < F.col("b")))
+    paired = (
+        side(groups, "a")
+        .join(side(groups, "b"), "pivot")
+        .where("group_a <= group_b and not (linked_a and linked_b)")
         .where(_linked(most, F.col("n_a"), F.col("n_b"), percent))
-        .where(F.abs(F.col("d_a") - F.col("d_b")) <= reach)
-        .select("a", "b")
+        .where((F.col("low_a") - F.col("high_b") <= reach) & (F.col("low_b") - F.col("high_a") <= reach))
+        .select("pivot", "group_a", "group_b")
+    )
+    members = placed.select("pivot", "group", "node", "linked", "distance")
+    return (
+        paired.join(side(members, "a"), ["pivot", "group_a"])
+        .join(side(members, "b"), ["pivot", "group_b"])
+        .where("not (linked_a and linked_b) and (group_a < group_b or node_a < node_b)")
+        .where(F.abs(F.col("distance_a") - F.col("distance_b")) <= reach)
+        .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
         .distinct()
     )
-    return links.unionByName(_overlaps(further, sets).where(linked).select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT, words: int = SHINGLE_WORDS) -> DataFrame:

@@ -6,7 +6,7 @@ import itertools
 import random
 
 from claimrecon.llm.components import components
-from claimrecon.llm.jaccard_join import near_duplicates, shingle_keys
+from claimrecon.llm.jaccard_join import near_duplicates, shingle_keys, similar_links
 from claimrecon.llm.repeated_passages import without_repeats
 from claimrecon.llm.topk_search import top_k
 
@@ -56,6 +56,28 @@ def test_near_duplicates_match_all_pairs(spark):
     assert len({c for _, c in found.values()}) < len(texts)
 
 
+def test_sets_near_the_limit_join_the_same_components(spark):
+    rng = random.Random(11)
+    sets = {}
+    for family in range(12):
+        base = range(family * 100, family * 100 + 60)
+        for _ in range(12):
+            kept = rng.sample(base, rng.randrange(48, 60))
+            sets[len(sets)] = frozenset(kept) | {10_000 + rng.randrange(10**6) for _ in range(rng.randrange(3))}
+    sets = {i: keys for i, keys in sets.items() if keys not in list(sets.values())[:i]}
+    component = {i: i for i in sets}
+    linked = [(a, b) for a, b in itertools.combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    for _ in sets:
+        for a, b in linked:
+            component[a] = component[b] = min(component[a], component[b])
+    rows = [(i, len(keys), sorted(keys)) for i, keys in sets.items()]
+    links = similar_links(spark.createDataFrame(rows, "node long, n long, keys array<long>"))
+    assert {(min(r), max(r)) for r in links.collect()} <= set(linked)
+    found = {r.node: r.component_id for r in components(links).collect()}
+    assert {i: found.get(i, i) for i in sets} == component
+    assert len(set(component.values())) > 12
+
+
 def test_repeated_passages_match_a_scan_in_order(spark):
     texts = made_up_texts()
     seen, expected = set(), {}
@@ -77,7 +99,7 @@ def test_repeated_passages_match_a_scan_in_order(spark):
 
 def test_repeated_rows_and_empty_tables(spark):
     twice = spark.createDataFrame([(1, "a b " * 30), (1, "a b " * 30), (None, "x")], "doc_id long, text string")
-    assert [tuple(r) for r in near_duplicates(twice).collect()] == [(1, 2, 1)]
+    assert [(r.doc_id, r.n_shingles, r.component_id) for r in near_duplicates(twice).collect()] == [(1, 2, 1)]
     kept = without_repeats(twice).collect()
     assert [r.doc_id for r in kept] == [1, 1] and kept[0] == kept[1]
     none = twice.limit(0)

@@ -54,6 +54,29 @@ def test_pages_that_share_an_id_keep_their_own_payloads(spark):
     assert found == [("1", "one", "-"), ("2", "two", "-"), ("5", "new", "-"), ("5", "new", "-"), ("5", "one", "1"), ("5", "two", "2")]
 
 
+def test_url_rules_match_a_search_through_all_rules(spark):
+    rng = random.Random(5)
+
+    def host(parts: int) -> str:
+        return ".".join(rng.choice(["a", "b", "ab", "a-b"]) for _ in range(parts))
+
+    def path() -> str:
+        return "/" + "".join(rng.choice("xy/") for _ in range(rng.randrange(4)))
+
+    rules = {(host(rng.randrange(1, 4)), path()): rng.choice(["allow", "block"]) for _ in range(60)}
+    urls = [(i, host(rng.randrange(1, 6)), path() + path()) for i in range(1500)]
+    table = spark.createDataFrame([(i, f"http://{h.upper()}{p}?q=/x#/y") for i, h, p in urls], "id long, url string")
+    given = spark.createDataFrame([(v, h, p) for (h, p), v in rules.items()], "verdict string, host string, path string")
+    expected = {}
+    for i, h, p in urls:
+        fits = [r for r in rules if f".{h}".endswith(f".{r[0]}") and p.startswith(r[1])]
+        best = max(fits, key=lambda r: (len(r[0]) + len(r[1]), len(r[0])), default=None)
+        expected[i] = (h, p, "".join(best), rules[best]) if best else (h, p, None, "allow")
+    got = {r.id: (r.host, r.path, r.rule, r.verdict) for r in url_rules.judge(table.repartition(6), given).collect()}
+    assert got == expected
+    assert {verdict for *_, verdict in expected.values()} == {"allow", "block"}
+
+
 def test_nested_url_rules(spark):
     rules = spark.createDataFrame(
         [("block", "com", "/"), ("allow", "b.com", "/x"), ("block", "b.com", "/x/y"), ("allow", "c.b.com", "/"), ("block", None, "/")],

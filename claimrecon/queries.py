@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimrecon.params import DEFAULT
-from claimrecon.plans import bind, cases, jobs, ledger, legacy, matching, paid, quality, reports
+from claimrecon.plans import bind, cases, jobs, ledger, legacy, matching, paid, patterns, quality, reports
 from claimrecon.session import stage_table
 from claimrecon.sources import sinks
 from claimrecon.sources.tables import Extracts
@@ -590,3 +590,18 @@ def case_reports_build(spark: SparkSession, base: str) -> DataFrame:
     ext = _ext(spark, base)
     with jobs.new_results(spark, "case-reports") as out:
         return jobs.run_case_reports_job(ext, ext["case_report_lines"], P, out)
+
+
+def exception_patterns(spark: SparkSession, base: str) -> DataFrame:
+    """Exceptions that occur together on register claims more often than chance."""
+    return patterns.exception_patterns(_register(spark, base))
+
+
+def benefit_episodes(spark: SparkSession, base: str) -> DataFrame:
+    """Claims of each member joined into episodes when little time lies between them."""
+    return patterns.benefit_episodes(_register(spark, base))
+
+
+def claim_surges(spark: SparkSession, base: str) -> DataFrame:
+    """Periods in which a cause of claim is unusually frequent."""
+    return patterns.claim_surges(_register(spark, base))

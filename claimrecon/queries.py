@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimrecon.params import DEFAULT
-from claimrecon.plans import bind, cases, jobs, ledger, legacy, matching, paid, patterns, quality, reports
+from claimrecon.plans import bind, cases, dependencies, jobs, ledger, legacy, matching, paid, patterns, quality, reports
 from claimrecon.session import stage_table
 from claimrecon.sources import sinks
 from claimrecon.sources.tables import Extracts
@@ -605,3 +605,8 @@ def benefit_episodes(spark: SparkSession, base: str) -> DataFrame:
 def claim_surges(spark: SparkSession, base: str) -> DataFrame:
     """Periods in which a cause of claim is unusually frequent."""
     return patterns.claim_surges(_register(spark, base))
+
+
+def dependency_breaks(spark: SparkSession, base: str) -> DataFrame:
+    """Register claims that break a pattern by which one column almost determines another."""
+    return dependencies.dependency_breaks(_register(spark, base), ["bcid", "member_number", "legacy_claim_number_cv"])

@@ -48,3 +48,10 @@ def test_tables_without_patterns(spark):
     schema = "id long, a string, b string"
     for rows in ([], [(1, None, None)], [(1, "x", "y"), (1, "x", "y")]):
         assert d.dependency_breaks(spark.createDataFrame(rows, schema), ["id"]).count() == 0
+
+
+def test_one_frequent_value_with_many_others_rules_a_pair_out(spark):
+    # Half of all amounts are 0, with any cause; each other amount comes twice, with one cause.
+    rows = [(0, i) if i % 2 else (1 + i // 4, i // 4) for i in range(4000)]
+    table = spark.createDataFrame(rows, "amount long, cause long")
+    assert ("amount", "cause") not in d._candidates(table)

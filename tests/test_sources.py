@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import zipfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -153,3 +154,12 @@ def test_extracts_are_checked_against_their_declared_schema(spark):
     typed = conform(extra, "crosswalk")
     assert typed.columns == ["key1", "key2_bc", "new_bc", "row_no"]
     assert dict(typed.dtypes)["row_no"] == "bigint"
+
+
+def test_long_texts_shared_by_many_rows_are_stored_once(spark, scratch_dir):
+    # Texts of 40,000 different words each, so that nothing but their repetition can be saved.
+    texts = "array_join(transform(sequence(1, 40000), x -> sha1(concat(x, '-', id % 4))), ',')"
+    rows = spark.range(0, 80, 1, 1).selectExpr("id", f"{texts} AS cases")
+    sinks.write_table(rows, f"{scratch_dir}/shared", shared_texts=True)
+    size = sum(p.stat().st_size for p in Path(scratch_dir, "shared").glob("*.parquet"))
+    assert size < 8_000_000

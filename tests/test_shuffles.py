@@ -6,7 +6,7 @@ import re
 from dataclasses import replace
 from decimal import Decimal
 
-from claimrecon.operators.relational import pick_per_key
+from claimrecon.operators.relational import once_per_row, pick_per_key
 from claimrecon.params import DEFAULT
 from claimrecon.plans import cases
 from claimrecon.sources.tables import Extracts
@@ -40,6 +40,14 @@ def test_picked_rows_stay_dealt_by_their_key(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_rows_that_seldom_repeat_are_not_sorted_before_their_shuffle(spark):
+    rows = spark.createDataFrame([("a", "y", 1), ("a", "x", 1), ("b", "z", 2)], "key string, text string, row_no long")
+    for picked in (once_per_row(rows), pick_per_key(rows, ["key"], few_repeat=True)):
+        plan = picked._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1 and "Sort" not in plan.split("Exchange")[1]
+        assert sorted(map(tuple, picked.collect())) == [("a", "x", 1), ("b", "z", 2)]
+
+
 def case_extracts(spark):
     """Benefits with payments before, on and after the earlier report date (made up for the test)."""
     benefit = {"business_type": "Group", "case_type": "Claim", "case_status": "Open", "benefit_name": "Life Cover",

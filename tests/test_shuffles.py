@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from claimrecon.operators.relational import once_per_row, pick_per_key
 from claimrecon.params import DEFAULT
-from claimrecon.plans import cases
+from claimrecon.plans import cases, ledger
 from claimrecon.sources.tables import Extracts
 from helpers import extract, rows_of_spark
 
@@ -84,3 +84,13 @@ def test_benefits_for_the_register_are_saved_once(spark, monkeypatch):
     monkeypatch.setattr(cases, "stage_table", lambda df: saved.append(df) or df)
     assert cases.CaseJob(case_extracts(spark), DEFAULT).register_benefits().count() == 4
     assert len(saved) == 1  # the benefits with their payments
+
+
+def test_benefits_before_their_ledger_payments_are_saved_once(spark, monkeypatch):
+    saved = []
+    for module in (cases, ledger):
+        monkeypatch.setattr(module, "stage_table", lambda df: saved.append(df.columns) or df, raising=False)
+    ext = case_extracts(spark).replace("member_records", extract(spark, "member_records", []))
+    ledger.CaseLedgerJob(ext, DEFAULT).register_benefits()
+    assert len(saved) == 2  # the benefits with their payments, and those in scope
+    assert "created_date" not in saved[1]
